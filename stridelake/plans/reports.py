@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import cleaning, marts, model
+from stridelake.operators import analytics, cleaning, landing, marts, model, profiling, quality
 from stridelake.plans.layers import Layers
 
 
@@ -124,3 +124,196 @@ def new_events_since(spark: SparkSession, root: str, host: str = marts.DEFAULT_H
                      year: int = marts.DEFAULT_NEW_SINCE_YEAR) -> DataFrame:
     host_races = marts.mart_host_races(Layers(spark, root).star, host)
     return marts.new_events_since(host_races, year)
+
+
+# --- quality checks ---------------------------------------------------------
+
+def check_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.check_key_uniqueness(layers.events, layers.athletes, layers.fact, layers.valid_rows)
+
+
+def check_mile_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_mile_conversion(Layers(spark, root).events)
+
+
+def check_key_nulls(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.check_key_nulls(layers.events, layers.fact)
+
+
+def check_event_editions(spark: SparkSession, root: str,
+                         name: str = quality.DEFAULT_EDITIONS_NAME) -> DataFrame:
+    return quality.check_event_editions(Layers(spark, root).events, name)
+
+
+def check_repeat_entries(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_repeat_entries(Layers(spark, root).fact)
+
+
+def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_duplicate_keys(Layers(spark, root).valid_rows)
+
+
+def check_duplicate_result_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_duplicate_result_ids(Layers(spark, root).valid_rows)
+
+
+def reconcile_events_per_year(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.reconcile_events_per_year(layers.silver, layers.events)
+
+
+def reconcile_host_events(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.reconcile_host_events(layers.silver, marts.mart_host_races(layers.star, host),
+                                         layers.events, host)
+
+
+def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.layer_row_counts(layers.rows, layers.odd, layers.silver, layers.fact)
+
+
+def trace_event(spark: SparkSession, root: str, raw_name: str = quality.DEFAULT_TRACE_RAW_NAME,
+                name: str = quality.DEFAULT_EDITIONS_NAME) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.trace_event(layers.rows, layers.silver, layers.events, raw_name, name)
+
+
+def host_row_counts(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.host_row_counts(layers.silver, layers.events, host)
+
+
+def host_events_per_year(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST) -> DataFrame:
+    return quality.host_events_per_year(marts.mart_host_races(Layers(spark, root).star, host))
+
+
+# --- profiling of the raw results ---------------------------------------------
+
+def profile_shape(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_shape(Layers(spark, root).rows)
+
+
+def profile_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_null_counts(Layers(spark, root).rows)
+
+
+def profile_describe(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_describe(Layers(spark, root).rows)
+
+
+def profile_distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_distinct_events(Layers(spark, root).rows)
+
+
+def profile_age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_age_distribution(Layers(spark, root).rows)
+
+
+def profile_age_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_age_stats(Layers(spark, root).rows)
+
+
+def profile_top_countries(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_top_countries(Layers(spark, root).rows)
+
+
+def profile_performance_sample(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_performance_sample(Layers(spark, root).rows)
+
+
+def profile_distance_values(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_distance_values(Layers(spark, root).rows)
+
+
+def profile_unit_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_unit_counts(Layers(spark, root).rows)
+
+
+def table_preview(spark: SparkSession, root: str, n: int = profiling.DEFAULT_PREVIEW_ROWS) -> DataFrame:
+    return profiling.table_preview(Layers(spark, root).rows, n)
+
+
+# --- analytics over silver ----------------------------------------------------
+
+def athlete_age(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.with_athlete_age(Layers(spark, root).silver)
+
+
+def derive_average_speed(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.derive_average_speed(Layers(spark, root).silver)
+
+
+def derive_age_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.derive_age_category(Layers(spark, root).silver)
+
+
+def host_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.host_year_summary(Layers(spark, root).silver)
+
+
+def athlete_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.athlete_career_summary(Layers(spark, root).silver)
+
+
+def athlete_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.athlete_attribute_conflicts(Layers(spark, root).silver)
+
+
+def top_events_per_year(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return analytics.top_events_per_year(layers.silver, layers.events)
+
+
+def event_series_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.event_series_summary(Layers(spark, root).silver)
+
+
+def finishers_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return analytics.finishers_count_mismatch(layers.events, layers.fact)
+
+
+def approx_distinct_athletes_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_athletes_by_country(Layers(spark, root).silver)
+
+
+def approx_finish_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    speeds = analytics.derive_average_speed(Layers(spark, root).silver)
+    return analytics.approx_finish_time_quantiles(speeds)
+
+
+def performance_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.performance_outliers(Layers(spark, root).silver)
+
+
+def event_name_harmonisation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.event_name_harmonisation(Layers(spark, root).silver)
+
+
+# --- landing-folder monitoring ------------------------------------------------
+
+def snake_case_columns(spark: SparkSession, root: str) -> DataFrame:
+    return landing.snake_case_columns(Layers(spark, root).files)
+
+
+def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return landing.landing_file_inventory(layers.files, layers.rows, layers.odd)
+
+
+def header_layout_groups(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return landing.header_layout_groups(layers.files, layers.rows)
+
+
+def late_arriving_results(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return landing.late_arriving_results(layers.files, layers.rows)
+
+
+def repeated_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return landing.repeated_lines_by_file(layers.files, layers.rows)
