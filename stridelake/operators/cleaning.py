@@ -59,14 +59,17 @@ def nulls_last(col: Column) -> list[Column]:
     return [col.isNull(), col]
 
 
-def with_arrival(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach each row's file arrival time.
+def with_arrival(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Attach each row's file arrival time from the file list.
 
-    ``landing_files`` has one row per file.  The join is left to Spark: it is
+    ``files`` has one row per file.  The join is left to Spark: it is
     broadcast only while the file list is under the broadcast threshold and
-    becomes a shuffle join (with adaptive skew splitting) beyond it.
+    becomes a shuffle join (with adaptive skew splitting) beyond it.  With
+    ``files=None`` the rows must already carry ``arrived_at`` (bronze rows do).
     """
-    return rows.join(files.select("file_name", "arrived_at"), "file_name", "left")
+    if files is None:
+        return rows
+    return rows.drop("arrived_at").join(files.select("file_name", "arrived_at"), "file_name", "left")
 
 
 def with_validity(rows: DataFrame) -> DataFrame:
@@ -148,7 +151,7 @@ def standardize_countries(rows: DataFrame, column: str = "athlete_country") -> D
                 .drop("_norm_country", column))
 
 
-def silver_results(rows: DataFrame, files: DataFrame) -> DataFrame:
+def silver_results(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     """Raw result rows plus the file list to the silver results table (batch).
 
     ``rows`` needs file_name, line_no, the 13 raw value columns and bib.
