@@ -1,10 +1,16 @@
 """Lazily built layers over a folder of landed tables.
 
 ``Layers(spark, root)`` gives the silver table, the star schema and the
-joined star as DataFrames built on demand.  Nothing is computed until an
-action runs; when several layers feed one query, Spark reuses the identical
-shuffle of the shared silver plan (``ReusedExchange``) instead of
-recomputing it.
+joined star as DataFrames built on demand.
+
+A job that reads silver through several layers at once (the fact and two
+dimensions under the star join) would otherwise deduplicate the raw rows
+once per branch: the branches differ by the NULL-key filters Catalyst
+infers from each join, so their shuffles cannot be reused.  With
+``share_silver=True`` silver is computed once and checkpointed into the
+session's shared checkpoint folder (which also cuts the lineage, so a lost
+executor recomputes from the checkpoint, not from the raw scan).  Without a
+checkpoint folder the layers stay lazy.
 """
 
 from __future__ import annotations
@@ -20,13 +26,14 @@ from stridelake.sources import tables
 class Layers:
     """The medallion layers computed from the landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, share_silver: bool = False):
         self.spark = spark
         self.root = root
+        self.share_silver = share_silver
 
     @cached_property
     def rows(self) -> DataFrame:
-        return tables.result_rows(self.spark, self.root)
+        return tables.spread_narrow_scan(tables.result_rows(self.spark, self.root))
 
     @cached_property
     def files(self) -> DataFrame:
@@ -44,6 +51,13 @@ class Layers:
     def silver(self) -> DataFrame:
         return cleaning.silver_results(self.rows, self.files)
 
+    @cached_property
+    def gold_source(self) -> DataFrame:
+        """Silver as read by the fact and the dimensions (checkpointed when shared)."""
+        if self.share_silver and self.spark.sparkContext.getCheckpointDir():
+            return self.silver.checkpoint(eager=True)
+        return self.silver
+
     @cached_property
     def valid_rows(self) -> DataFrame:
         """Valid raw rows with event key and stripped performance, before deduplication."""
@@ -51,15 +65,15 @@ class Layers:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return model.fct_results(self.silver)
+        return model.fct_results(self.gold_source)
 
     @cached_property
     def events(self) -> DataFrame:
-        return model.dim_events(self.silver)
+        return model.dim_events(self.gold_source)
 
     @cached_property
     def athletes(self) -> DataFrame:
-        return model.dim_athlete(self.silver)
+        return model.dim_athlete(self.gold_source)
 
     @cached_property
     def country_dim(self) -> DataFrame:

@@ -87,49 +87,49 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).star
+    return Layers(spark, root, share_silver=True).star
 
 
 def calendar_join(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return model.calendar_join(layers.fact, layers.events, layers.dates)
 
 
 def mart_distance_races(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_distance_races(Layers(spark, root).star)
+    return marts.mart_distance_races(Layers(spark, root, share_silver=True).star)
 
 
 def mart_timed_races(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_timed_races(Layers(spark, root).star)
+    return marts.mart_timed_races(Layers(spark, root, share_silver=True).star)
 
 
 def mart_host_races(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST) -> DataFrame:
-    return marts.mart_host_races(Layers(spark, root).star, host)
+    return marts.mart_host_races(Layers(spark, root, share_silver=True).star, host)
 
 
 def mart_gender_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_gender_popularity(Layers(spark, root).star)
+    return marts.mart_gender_popularity(Layers(spark, root, share_silver=True).star)
 
 
 def mart_top_countries(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_top_countries(Layers(spark, root).star)
+    return marts.mart_top_countries(Layers(spark, root, share_silver=True).star)
 
 
 def mart_events_calendar(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return marts.mart_events_calendar(layers.fact, layers.events, layers.dates)
 
 
 def new_events_since(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST,
                      year: int = marts.DEFAULT_NEW_SINCE_YEAR) -> DataFrame:
-    host_races = marts.mart_host_races(Layers(spark, root).star, host)
+    host_races = marts.mart_host_races(Layers(spark, root, share_silver=True).star, host)
     return marts.new_events_since(host_races, year)
 
 
 # --- quality checks ---------------------------------------------------------
 
 def check_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return quality.check_key_uniqueness(layers.events, layers.athletes, layers.fact, layers.valid_rows)
 
 
@@ -138,7 +138,7 @@ def check_mile_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_key_nulls(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return quality.check_key_nulls(layers.events, layers.fact)
 
 
@@ -160,34 +160,34 @@ def check_duplicate_result_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_events_per_year(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return quality.reconcile_events_per_year(layers.silver, layers.events)
 
 
 def reconcile_host_events(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return quality.reconcile_host_events(layers.silver, marts.mart_host_races(layers.star, host),
                                          layers.events, host)
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return quality.layer_row_counts(layers.rows, layers.odd, layers.silver, layers.fact)
 
 
 def trace_event(spark: SparkSession, root: str, raw_name: str = quality.DEFAULT_TRACE_RAW_NAME,
                 name: str = quality.DEFAULT_EDITIONS_NAME) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return quality.trace_event(layers.rows, layers.silver, layers.events, raw_name, name)
 
 
 def host_row_counts(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return quality.host_row_counts(layers.silver, layers.events, host)
 
 
 def host_events_per_year(spark: SparkSession, root: str, host: str = marts.DEFAULT_HOST) -> DataFrame:
-    return quality.host_events_per_year(marts.mart_host_races(Layers(spark, root).star, host))
+    return quality.host_events_per_year(marts.mart_host_races(Layers(spark, root, share_silver=True).star, host))
 
 
 # --- profiling of the raw results ---------------------------------------------
@@ -263,7 +263,7 @@ def athlete_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_events_per_year(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return analytics.top_events_per_year(layers.silver, layers.events)
 
 
@@ -272,7 +272,7 @@ def event_series_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def finishers_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, share_silver=True)
     return analytics.finishers_count_mismatch(layers.events, layers.fact)
 
 
