@@ -63,6 +63,10 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         return os.path.join(self.root, "_checkpoints", stream)
 
+    def work(self, name: str) -> str:
+        """A working table of the refresh, replaced each run and not published."""
+        return os.path.join(self.root, "_work", name)
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -114,7 +118,10 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
     athletes = spark.read.parquet(w.table("dim_athlete"))
     country_dim = spark.read.parquet(w.table("dim_country"))
     dates = spark.read.parquet(w.table("dim_date"))
-    star = model.star_join(fact, events, athletes, country_dim)
+    # The five star-based marts read one stored copy of the joined star, so
+    # the fact is shuffled through the dimension joins once per refresh.
+    _replace(model.star_join(fact, events, athletes, country_dim), w.work("star"))
+    star = spark.read.parquet(w.work("star"))
     _replace(marts.mart_distance_races(star), w.table("mart_distance_races"))
     _replace(marts.mart_timed_races(star), w.table("mart_timed_races"))
     _replace(marts.mart_host_races(star, host), w.table("mart_host_races"))
