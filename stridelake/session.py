@@ -19,6 +19,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files of DataFrames that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming deduplication keeps every result key; RocksDB holds that
+    # state off-heap and on local disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
