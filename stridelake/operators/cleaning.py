@@ -161,6 +161,24 @@ def silver_results(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     return standardize_countries(cast_and_filter_years(deduped)).select(*SILVER_COLUMNS)
 
 
+DEDUP_COLUMNS = ("event_id", "athlete_id", "athlete_performance", "arrived_at", "file_name", "line_no",
+                 "year_of_event", "event_name", "host_country_code", "event_unit_type", "event_distance_value",
+                 "event_distance_km", "event_start_date", "event_end_date", "event_number_of_finishers",
+                 "athlete_club", "athlete_country", "athlete_year_of_birth", "athlete_gender",
+                 "athlete_age_category", "athlete_average_speed", "bib")
+
+
+def dedup_results(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """The first landed copy of every result, before the year and country steps.
+
+    One row per (event, athlete, performance), NULLs equal, with its landing
+    position and the values as they stand after parsing (years still text,
+    raw athlete country).
+    """
+    keyed = keyed_valid_rows(with_arrival(rows, files))
+    return first_landed(keyed).select(*DEDUP_COLUMNS)
+
+
 def finish_silver(deduped: DataFrame) -> DataFrame:
     """Steps 4 and 5 on rows that are already deduplicated (used by the stream)."""
     return standardize_countries(cast_and_filter_years(deduped)).select(*SILVER_COLUMNS)
@@ -321,6 +339,8 @@ silver AS (
 
 SILVER_RESULTS_SQL = "WITH " + SILVER_SQL_CTE + "\nSELECT * FROM silver"
 
+DEDUP_RESULTS_SQL = "WITH " + SILVER_SQL_CTE + "\nSELECT " + ", ".join(DEDUP_COLUMNS) + " FROM ranked WHERE copy_no = 1"
+
 QUARANTINE_INVALID_ROWS_SQL = f"""
 WITH flagged AS (
     SELECT file_name, line_no, athlete_performance, {_q.unit('event_distance_length')} AS event_unit_type

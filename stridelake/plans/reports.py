@@ -20,6 +20,12 @@ def silver_results(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).silver
 
 
+def dedup_results(spark: SparkSession, root: str) -> DataFrame:
+    """First landed copy of every valid result, before the year and country steps."""
+    layers = Layers(spark, root)
+    return cleaning.dedup_results(layers.rows, layers.files)
+
+
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows rejected for an unusable unit or a mismatched performance."""
     return cleaning.quarantine_invalid_rows(Layers(spark, root).rows)
