@@ -6,7 +6,8 @@ One run, in dependency order:
    malformed-line quarantine;
 2. bronze countries -- the lookup CSV, replaced;
 3. silver  -- new bronze rows cleaned and deduplicated against every result
-   loaded before (streaming state), appended;
+   loaded before (streaming state), appended; rows the cleaning rejects are
+   appended to ``silver.silver_rejected_rows`` with their reason;
 4. fact    -- new silver rows keyed, appended;
 5. the four dimensions and the six marts -- recomputed and replaced.
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from stridelake.operators import marts, model
 from stridelake.sources import countries as country_source
 from stridelake.streaming.bronze import start_bronze_stream
-from stridelake.streaming.silver import start_fact_stream, start_silver_stream
+from stridelake.streaming.silver import start_fact_stream, start_rejects_stream, start_silver_stream
 
 # Every table the refresh writes, with its layer schema, in dependency order.
 TABLES = (
@@ -48,6 +49,7 @@ TABLES = (
 )
 
 QUARANTINE = ("bronze", "bronze_malformed_lines")
+REJECTS = ("silver", "silver_rejected_rows")
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Warehouse:
     root: str
 
     def table(self, name: str) -> str:
-        layer = dict((n, s) for s, n in (*TABLES, QUARANTINE))[name]
+        layer = dict((n, s) for s, n in (*TABLES, QUARANTINE, REJECTS))[name]
         return os.path.join(self.root, layer, name)
 
     def checkpoint(self, stream: str) -> str:
@@ -104,6 +106,8 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
     if _exists(spark, w.table("bronze_results")):
         _run(start_silver_stream(spark, w.table("bronze_results"), w.table("silver_results"),
                                  w.checkpoint("silver")))
+        _run(start_rejects_stream(spark, w.table("bronze_results"), w.table("silver_rejected_rows"),
+                                  w.checkpoint("silver_rejected_rows")))
     if _exists(spark, w.table("silver_results")):
         _run(start_fact_stream(spark, w.table("silver_results"), w.table("fct_results"), w.checkpoint("fct")))
 
@@ -129,7 +133,7 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
     _replace(marts.mart_top_countries(star), w.table("mart_top_countries"))
     _replace(marts.mart_events_calendar(fact, events, dates), w.table("mart_events_calendar"))
 
-    for layer, name in (*TABLES, QUARANTINE):
+    for layer, name in (*TABLES, QUARANTINE, REJECTS):
         if _exists(spark, w.table(name)):
             _register(spark, layer, name, w.table(name), partitioned=name.startswith("bronze_")
                       and name != "bronze_countries")
