@@ -185,6 +185,48 @@ def performance_outliers(silver: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH,
                           "speed_kmh", "event_median_kmh", "reason"))
 
 
+def course_records(silver: DataFrame) -> DataFrame:
+    """The fastest finish per race series (clean name) and distance, ties kept.
+
+    Distance races only; finishing time as in ``derive_average_speed``.  The
+    best time per (series, distance) is a partial aggregate, and the results
+    at that time are found by joining back on the group key (adaptive
+    execution splits a hot series), so no group is sorted in one task.
+    """
+    timed = (silver.filter(F.col("event_unit_type").isin("km", "mi"))
+                   .select("event_name", "event_distance_km", "year_of_event", "event_id", "athlete_id",
+                           "athlete_performance", race.performance_hours("athlete_performance").alias("hours"))
+                   .filter(F.col("hours").isNotNull() & (F.col("hours") > 0)))
+    keys = ["event_name", "event_distance_km"]
+    best = timed.groupBy(*keys).agg(F.min("hours").alias("record_hours"))
+    return (timed.join(best, keys)
+                 .filter(F.col("hours") == F.col("record_hours"))
+                 .select(*keys, "record_hours", "athlete_id", "athlete_performance", "year_of_event", "event_id"))
+
+
+def athlete_progression(silver: DataFrame) -> DataFrame:
+    """Per athlete and race series: the change in best finishing time between
+    consecutive editions the athlete finished.
+
+    An athlete's best time per (series, distance, year) comes from a grouped
+    aggregate; consecutive editions are then paired with ``lag`` over the
+    athlete's own editions of that series, which are few per group.
+    Anonymous results are left out.
+    """
+    timed = (silver.filter(F.col("athlete_id").isNotNull() & F.col("event_unit_type").isin("km", "mi"))
+                   .select("athlete_id", "event_name", "event_distance_km", "year_of_event",
+                           race.performance_hours("athlete_performance").alias("hours"))
+                   .filter(F.col("hours").isNotNull()))
+    keys = ["athlete_id", "event_name", "event_distance_km"]
+    per_year = timed.groupBy(*keys, "year_of_event").agg(F.min("hours").alias("hours"))
+    order = Window.partitionBy(*keys).orderBy("year_of_event")
+    paired = (per_year.withColumn("previous_year", F.lag("year_of_event").over(order))
+                      .withColumn("previous_hours", F.lag("hours").over(order)))
+    return (paired.filter(F.col("previous_year").isNotNull())
+                  .select(*keys, "previous_year", "year_of_event", "previous_hours", "hours",
+                          (F.col("hours") - F.col("previous_hours")).alias("change_hours")))
+
+
 # Accented Latin letters and the plain letters they are compared as when
 # grouping race names into series.
 ACCENTED_LETTERS = "àáâãäåāçćčèéêëēìíîïīñńòóôõöøōùúûüūýÿšžłđ"

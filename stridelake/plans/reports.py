@@ -291,6 +291,14 @@ def approx_finish_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_finish_time_quantiles(speeds)
 
 
+def course_records(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.course_records(Layers(spark, root).silver)
+
+
+def athlete_progression(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.athlete_progression(Layers(spark, root).silver)
+
+
 def performance_outliers(spark: SparkSession, root: str) -> DataFrame:
     return analytics.performance_outliers(Layers(spark, root).silver)
 

@@ -123,3 +123,53 @@ def test_harmonisation_covers_every_name(spark, silver):
         spellings[r.series_key] += 1
     assert all(r.spellings == spellings[r.series_key] for r in rows)
 
+
+
+def _hours(text):
+    import re
+    m = re.fullmatch(r"(\d+):(\d{2}):(\d{2})", text or "")
+    if m:
+        return int(m[1]) + int(m[2]) / 60 + int(m[3]) / 3600
+    m = re.fullmatch(r"(\d+)d (\d{2}):(\d{2}):(\d{2})", text or "")
+    if m:
+        return 24 * int(m[1]) + int(m[2]) + int(m[3]) / 60 + int(m[4]) / 3600
+    return None
+
+
+def test_course_records_match_brute_force(spark, silver):
+    got = sorted((r.event_name, r.event_distance_km, r.athlete_id, r.athlete_performance, r.year_of_event)
+                 for r in analytics.course_records(silver).collect())
+    best = {}
+    rows = []
+    for r in silver.filter(F.col("event_unit_type").isin("km", "mi")).collect():
+        h = _hours(r.athlete_performance)
+        if h is None or h <= 0:
+            continue
+        key = (r.event_name, r.event_distance_km)
+        rows.append((key, h, r))
+        best[key] = min(best.get(key, h), h)
+    expected = sorted((k[0], k[1], r.athlete_id, r.athlete_performance, r.year_of_event)
+                      for k, h, r in rows if h == best[k])
+    assert got == expected and got
+
+
+def test_athlete_progression_matches_brute_force(spark, silver):
+    got = {(r.athlete_id, r.event_name, r.event_distance_km, r.previous_year, r.year_of_event): r.change_hours
+           for r in analytics.athlete_progression(silver).collect()}
+    best = {}
+    for r in silver.filter(F.col("athlete_id").isNotNull() & F.col("event_unit_type").isin("km", "mi")).collect():
+        h = _hours(r.athlete_performance)
+        if h is None:
+            continue
+        key = (r.athlete_id, r.event_name, r.event_distance_km, r.year_of_event)
+        best[key] = min(best.get(key, h), h)
+    by_group = defaultdict(list)
+    for (a, n, d, y), h in best.items():
+        by_group[(a, n, d)].append((y, h))
+    expected = {}
+    for (a, n, d), seq in by_group.items():
+        seq.sort()
+        for (y0, h0), (y1, h1) in zip(seq, seq[1:]):
+            expected[(a, n, d, y0, y1)] = h1 - h0
+    assert got.keys() == expected.keys() and got
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
