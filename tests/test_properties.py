@@ -57,3 +57,29 @@ def test_silver_ignores_order_and_partitioning(spark):
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
     ea, eb = model.dim_events(a), model.dim_events(b)
     assert Counter(map(tuple, ea.collect())) == Counter(map(tuple, eb.collect()))
+
+
+FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\'xö-.:()0123456789\t')), max_size=10)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(*[st.one_of(st.none(), FIELD_TEXT)] * len(RAW_VALUE_COLUMNS)), min_size=1, max_size=30))
+def test_landed_csv_values_read_back_exactly(spark, lines):
+    import csv
+    import os
+    import tempfile
+
+    from stridelake.sources import landing
+    from stridelake.sources.tables import STANDARD_HEADER
+
+    folder = tempfile.mkdtemp(prefix="stridelake-prop-", dir="/tmp")
+    with open(os.path.join(folder, "f.csv"), "w", newline="") as out:
+        out.write(STANDARD_HEADER + "\n")
+        writer = csv.writer(out, lineterminator="\n", quoting=csv.QUOTE_MINIMAL)
+        for values in lines:
+            writer.writerow(["" if v is None else v for v in values])
+    bronze, bad = landing.load_bronze(spark, folder)
+    got = {r.line_no: tuple(r[c] for c in RAW_VALUE_COLUMNS) for r in bronze.collect()}
+    expected = {i + 2: tuple(None if v in (None, "") else v for v in values) for i, values in enumerate(lines)}
+    assert got == expected
+    assert bad.count() == 0
