@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 UNIT_ORDER = ("km", "mi", "h", "d")
 UNKNOWN_UNIT = "unknown"
 
-# Kilometres per mile, as the project converts mile races.
+# Kilometres per mile, for converting mile races.
 KM_PER_MILE = 1.60934
 
 # Athlete country codes that are placeholders, not countries.
@@ -92,8 +92,8 @@ def event_dates(dates: Column | str) -> tuple[Column, Column]:
     """Start and end date of a raw date or date range.
 
     Both dates share the first ``.MM.`` month and the trailing year, so ranges
-    that cross a month or a year come out as the project has always stored
-    them (``30.04.-01.05.2021`` ends on 2021-04-01).
+    that cross a month or a year keep the stored results' long-standing form
+    (``30.04.-01.05.2021`` ends on 2021-04-01).
     """
     d = _c(dates)
     start_day = F.regexp_extract(d, r"^(\d+)\.", 1)
