@@ -132,6 +132,21 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
                     F.date_format(d, "yyyyMMdd").cast("int").alias("date_id")))
 
 
+# Prefix of the join keys given to rows without an athlete id.  Athlete ids
+# are decimal text, so a key starting with a NUL character matches nothing.
+_NO_ATHLETE = "\u0000"
+
+
+def athlete_join_key(athlete_id: Column, unique: Column) -> Column:
+    """The athlete id, or a unique key that matches no athlete when it is NULL.
+
+    Anonymous results can be a large share of all rows; with a NULL join key
+    they would all hash to one partition of the athlete join although none of
+    them can match.  A per-row key spreads them evenly.
+    """
+    return F.coalesce(athlete_id, F.concat(F.lit(_NO_ATHLETE), unique))
+
+
 def star_join(fact: DataFrame, events: DataFrame, athletes: DataFrame, countries: DataFrame) -> DataFrame:
     """Every fact row left-joined to its event, athlete and athlete's country.
 
@@ -139,14 +154,15 @@ def star_join(fact: DataFrame, events: DataFrame, athletes: DataFrame, countries
     row.  Join strategies are left to Spark's size-checked planning: the
     lookup broadcasts while it is small, the event and athlete dimensions
     (which grow with the data) shuffle-join when large, and adaptive
-    execution splits a skewed event key.
+    execution splits a skewed event key.  Results without an athlete join on
+    a unique non-matching key, so they do not pile up in one partition.
     """
-    f = fact.alias("f")
+    f = fact.withColumn("_athlete_key", athlete_join_key(F.col("athlete_id"), F.col("result_id"))).alias("f")
     e = events.alias("e")
-    a = athletes.alias("a")
+    a = athletes.withColumn("_athlete_key", athlete_join_key(F.col("athlete_id"), F.lit("dimension"))).alias("a")
     c = countries.alias("c")
     joined = (f.join(e, F.col("f.event_id") == F.col("e.event_id"), "left")
-               .join(a, F.col("f.athlete_id") == F.col("a.athlete_id"), "left")
+               .join(a, F.col("f._athlete_key") == F.col("a._athlete_key"), "left")
                .join(c, F.col("a.athlete_country_code") == F.col("c.country_code"), "left"))
     cols = []
     for name in STAR_COLUMNS:
