@@ -196,7 +196,8 @@ def course_records(silver: DataFrame) -> DataFrame:
     timed = (silver.filter(F.col("event_unit_type").isin("km", "mi"))
                    .select("event_name", "event_distance_km", "year_of_event", "event_id", "athlete_id",
                            "athlete_performance", race.performance_hours("athlete_performance").alias("hours"))
-                   .filter(F.col("hours").isNotNull() & (F.col("hours") > 0)))
+                   .filter(F.col("hours").isNotNull() & (F.col("hours") > 0)
+                           & F.col("event_name").isNotNull() & F.col("event_distance_km").isNotNull()))
     keys = ["event_name", "event_distance_km"]
     best = timed.groupBy(*keys).agg(F.min("hours").alias("record_hours"))
     return (timed.join(best, keys)

@@ -143,7 +143,7 @@ def test_course_records_match_brute_force(spark, silver):
     rows = []
     for r in silver.filter(F.col("event_unit_type").isin("km", "mi")).collect():
         h = _hours(r.athlete_performance)
-        if h is None or h <= 0:
+        if h is None or h <= 0 or r.event_name is None or r.event_distance_km is None:
             continue
         key = (r.event_name, r.event_distance_km)
         rows.append((key, h, r))
