@@ -17,4 +17,13 @@ Sub-packages:
   session and a folder of tables, and the medallion refresh.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Python workers (the vectorised
+# UDFs and the stateful deduplication) are shipped by value, so executors do
+# not need the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
