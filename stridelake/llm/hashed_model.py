@@ -84,13 +84,11 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], l1: floa
             error = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - labels[i]
             update(at, error * x, w)
             if twin_places[i] is not None:
-                both = np.union1d(places[i], twin_places[i])
-                change = np.zeros(len(both))
-                change[np.searchsorted(both, places[i])] += rows[i][1]
-                change[np.searchsorted(both, twin_places[i])] -= twins[i][1]
-                both, change = both[change != 0], change[change != 0]
-                w = weights(both)
-                update(both, 2 * twin_weight * (w @ change) * change, w)
+                gap = weights(places[i]) @ rows[i][1] - weights(twin_places[i]) @ twins[i][1]
+                # Only what the twin lacks moves; its own words answer for themselves.
+                moved = ~np.isin(places[i], twin_places[i])
+                at = places[i][moved]
+                update(at, 2 * twin_weight * gap * rows[i][1][moved], weights(at))
     final = weights(np.arange(len(known) + 1))
     used = np.flatnonzero(final[:-1])
     return SparseModel(known[used], final[:-1][used], float(final[-1]))
