@@ -105,7 +105,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
           sum(sizes[s] for s in sources[p]), sum(target[s] for s in sources[p])) for p in capacity],
         "pattern string, whole bigint, rest bigint, buckets bigint, source_size bigint, target double")
 
-    placed = sized.join(plan, "pattern").withColumn("bucket", F.pmod("place", "buckets"))
+    # The plan has a row per pattern, which the driver has just held.
+    placed = sized.join(F.broadcast(plan), "pattern").withColumn("bucket", F.pmod("place", "buckets"))
     order = Window.partitionBy("pattern").orderBy("bucket")
     sums = placed.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     # Words that remain when the seeded order reaches a bucket.
