@@ -8,6 +8,8 @@ ranks, which Spark plans with a partial group limit before the shuffle.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ KEY_COLUMNS = ("event_id", "athlete_id", "athlete_performance")
 DEFAULT_TOP_EVENTS = 3
 # Relative standard deviation asked of the distinct-count sketch.  The
 # reported estimate is then within a few standard deviations of 1%.
-DISTINCT_SKETCH_RSD = 0.01
+DISTINCT_SKETCH_LG_SIZE = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Average speeds (km/h) outside this range are not humanly plausible over
@@ -127,10 +129,10 @@ def finishers_count_mismatch(events: DataFrame, fact: DataFrame) -> DataFrame:
                           (F.col("loaded") - F.col("reported")).alias("difference")))
 
 
-def approx_distinct_athletes_by_country(silver: DataFrame, rsd: float = DISTINCT_SKETCH_RSD) -> DataFrame:
-    """A HyperLogLog++ estimate of distinct athletes per country, with exact row counts."""
+def approx_distinct_athletes_by_country(silver: DataFrame, lg_size: int = DISTINCT_SKETCH_LG_SIZE) -> DataFrame:
+    """A HyperLogLog estimate of distinct athletes per country, with exact row counts."""
     return (silver.groupBy("athlete_country_code")
-                  .agg(F.approx_count_distinct("athlete_id", rsd).cast("double").alias("athletes_estimate"),
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg("athlete_id", F.lit(lg_size))).cast("double").alias("athletes_estimate"),
                        F.count(F.lit(1)).alias("results")))
 
 
@@ -144,28 +146,38 @@ def approx_finish_time_quantiles(speeds: DataFrame, accuracy: int = QUANTILE_ACC
                          F.col("_q")[1].alias("p90_hours")))
 
 
-def performance_outliers(silver: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH,
+def raw_performance_hours(performance: Column | str) -> Column:
+    """Hours of a raw time, whatever the case of its unit and the spaces around it."""
+    text = F.trim(F.lower(F.col(performance) if isinstance(performance, str) else performance))
+    return race.performance_hours(F.regexp_replace(text, r"\s*h\z", ""))
+
+
+def raw_performance_km(performance: Column | str) -> Column:
+    """Kilometres of a raw distance given in km or miles."""
+    text = F.trim(F.lower(F.col(performance) if isinstance(performance, str) else performance))
+    number = F.regexp_extract(text, r"^(\d+(?:\.\d+)?)\s*(?:km|mi)", 1).try_cast("double")
+    return F.when(text.contains("km"), number).when(text.contains("mi"), number * race.KM_PER_MILE)
+
+
+def performance_outliers(results: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH,
                          min_kmh: float = MIN_PLAUSIBLE_KMH,
                          factor: float = RELATIVE_OUTLIER_FACTOR) -> DataFrame:
     """Results whose implied average speed is implausible, for review.
 
-    Distance races: the time gives the speed over the race distance.  Timed
-    races: the distance run (the stored number, whose unit suffix has been
-    stripped) over the race's hours.  A result is flagged when its speed
-    is above ``max_kmh`` or below ``min_kmh``, when its time is zero or
-    unreadable, or when it is ``factor`` times faster or slower than the
-    median speed of its event.  One row per flagged result with the reason.
+    ``results`` is silver with ``raw_performance``, the performance as landed:
+    a time, which gives the speed over the race distance, or in timed races a
+    distance in km or miles, over the race's hours.  A result is
+    flagged when its speed is above ``max_kmh`` or below ``min_kmh``, when its
+    time is zero or unreadable, or when it is ``factor`` times faster or slower
+    than the median speed of its event.  One row per flagged result with the reason.
     """
-    hours = race.performance_hours("athlete_performance")
-    run_km = F.when(F.col("athlete_performance").rlike(r"^\d+(\.\d+)?\z"),
-                    F.col("athlete_performance").try_cast("double"))
+    hours = raw_performance_hours("raw_performance")
     speed = (F.when(F.col("event_unit_type").isin("km", "mi"),
                     race.average_speed_kmh(F.col("event_distance_km"), hours))
               .when(F.col("event_unit_type") == "h",
-                    F.round(F.when(F.col("event_distance_value") > 0,
-                                   run_km / F.col("event_distance_value").cast("double")), 2)))
-    scored = silver.select(*KEY_COLUMNS, "event_name", "year_of_event", "event_unit_type",
-                           hours.alias("hours"), speed.alias("speed_kmh"))
+                    race.average_speed_kmh(raw_performance_km("raw_performance"), F.col("event_distance_value").cast("double"))))
+    scored = results.select(*KEY_COLUMNS, "event_name", "year_of_event", "event_unit_type",
+                            hours.alias("hours"), speed.alias("speed_kmh"))
     medians = (scored.filter(F.col("speed_kmh").isNotNull())
                      .groupBy("event_id")
                      .agg(F.percentile_approx("speed_kmh", 0.5, QUANTILE_ACCURACY).alias("event_median_kmh")))
@@ -229,9 +241,11 @@ def athlete_progression(silver: DataFrame) -> DataFrame:
 
 
 # Accented Latin letters and the plain letters they are compared as when
-# grouping race names into series.
-ACCENTED_LETTERS = "àáâãäåāçćčèéêëēìíîïīñńòóôõöøōùúûüūýÿšžłđ"
-PLAIN_LETTERS = "aaaaaaaccceeeeeiiiiinnooooooouuuuuyyszld"
+# grouping race names into series: every small letter that decomposes into a
+# plain one and marks, and those with a stroke, which do not decompose.
+_DECOMPOSED = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in (*range(0xE0, 0x250), *range(0x1E00, 0x1F00))
+               if chr(c).islower()}
+FOLDED_LETTERS = {a: b for a, b in _DECOMPOSED.items() if a != b} | {"ø": "o", "ł": "l", "đ": "d", "ħ": "h", "ŧ": "t"}
 
 # Words that vary between editions of one race series without naming a
 # different race.
@@ -243,16 +257,17 @@ def series_key(name: Column | str) -> Column:
 
     Lower-cased, accents folded, punctuation removed, ordinal and year
     tokens and filler words dropped, and the remaining words sorted, so
-    'Grönås Ultra 2019' and 'gronas  ultra' share a key.
+    'Grönås Ultra 2019' and 'gronas  ultra' share a key.  Letters of all
+    scripts count.  A name without any other word keeps its filler words, and
+    one without letters or digits keeps its own text.
     """
     n = F.col(name) if isinstance(name, str) else name
-    folded = F.translate(F.lower(n), ACCENTED_LETTERS, PLAIN_LETTERS)
-    words_only = F.regexp_replace(folded, r"[^a-z0-9]+", " ")
-    tokens = F.split(F.trim(words_only), " ")
+    folded = F.translate(F.lower(n), "".join(FOLDED_LETTERS), "".join(FOLDED_LETTERS.values()))
+    tokens = F.array_remove(F.split(F.regexp_replace(folded, r"\p{M}+", ""), r"[^\p{L}\p{N}]+"), "")
     noise = F.array(*[F.lit(w) for w in SERIES_NOISE_WORDS])
-    kept = F.filter(tokens, lambda t: (t != "") & ~t.rlike(r"^(\d+(st|nd|rd|th)?|[12]\d{3})\z")
-                    & ~F.array_contains(noise, t))
-    return F.array_join(F.array_sort(F.array_distinct(kept)), " ")
+    kept = F.filter(tokens, lambda t: ~t.rlike(r"^(\d+(st|nd|rd|th)?|[12]\d{3})\z") & ~F.array_contains(noise, t))
+    return F.when(F.size(kept) > 0, F.array_join(F.array_sort(F.array_distinct(kept)), " ")).when(
+        F.size(tokens) > 0, F.array_join(tokens, " ")).otherwise(n)
 
 
 def event_name_harmonisation(silver: DataFrame) -> DataFrame:

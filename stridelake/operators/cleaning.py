@@ -151,14 +151,15 @@ def standardize_countries(rows: DataFrame, column: str = "athlete_country") -> D
                 .drop("_norm_country", column))
 
 
-def silver_results(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+def silver_results(rows: DataFrame, files: DataFrame | None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw result rows plus the file list to the silver results table (batch).
 
-    ``rows`` needs file_name, line_no, the 13 raw value columns and bib.
+    ``rows`` needs file_name, line_no, the 13 raw value columns and bib, and
+    brings the ``extra`` columns that are to be kept beside silver's own.
     """
     keyed = keyed_valid_rows(with_arrival(rows, files))
     deduped = first_landed(keyed.drop("athlete_club"))
-    return standardize_countries(cast_and_filter_years(deduped)).select(*SILVER_COLUMNS)
+    return standardize_countries(cast_and_filter_years(deduped)).select(*SILVER_COLUMNS, *extra)
 
 
 DEDUP_COLUMNS = ("event_id", "athlete_id", "athlete_performance", "arrived_at", "file_name", "line_no",
@@ -207,10 +208,11 @@ def silver_rejection_counts(rows: DataFrame, files: DataFrame) -> DataFrame:
     fate = (F.when(~(F.coalesce(year >= MIN_EVENT_YEAR, F.lit(False))), F.lit("year"))
             .when(~race.country_kept(norm), F.lit("country"))
             .otherwise(F.lit("kept")))
-    survivors = deduped.groupBy(fate.alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
-    duplicates = deduped.agg(F.lit("duplicate").alias("stage"),
-                             F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("rows"))
-    counted = invalid.unionByName(survivors).unionByName(duplicates)
+    # Each surviving row counts for its own stage, its further copies as duplicates.
+    valid = (deduped.groupBy(fate.alias("stage")).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("copies") - 1).alias("extra"))
+             .select(F.inline(F.array(F.struct("stage", "rows"),
+                                      F.struct(F.lit("duplicate").alias("stage"), F.col("extra").alias("rows"))))))
+    counted = invalid.unionByName(valid).groupBy("stage").agg(F.sum("rows").alias("rows"))
     spark = rows.sparkSession
     stages = spark.createDataFrame([(i, s) for i, s in enumerate(REJECTION_STAGES)],
                                    "stage_order int, stage string")

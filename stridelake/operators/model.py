@@ -97,7 +97,8 @@ def dim_events(silver: DataFrame) -> DataFrame:
     ascending order of the other event columns (NULLs last)."""
     order_cols = [c for c in EVENT_COLUMNS if c != "event_id"]
     ordering = [f for c in order_cols for f in nulls_last(F.col(c))]
-    return first_row_per_key(silver, "event_id", ordering, EVENT_COLUMNS)
+    # An event's rows are mostly alike, so they collapse before the ordered minimum.
+    return first_row_per_key(silver.select(*EVENT_COLUMNS).distinct(), "event_id", ordering, EVENT_COLUMNS)
 
 
 def dim_athlete(silver: DataFrame) -> DataFrame:
@@ -159,10 +160,10 @@ def star_join(fact: DataFrame, events: DataFrame, athletes: DataFrame, countries
     """
     f = fact.withColumn("_athlete_key", athlete_join_key(F.col("athlete_id"), F.col("result_id"))).alias("f")
     e = events.alias("e")
-    a = athletes.withColumn("_athlete_key", athlete_join_key(F.col("athlete_id"), F.lit("dimension"))).alias("a")
+    a = athletes.alias("a")
     c = countries.alias("c")
     joined = (f.join(e, F.col("f.event_id") == F.col("e.event_id"), "left")
-               .join(a, F.col("f._athlete_key") == F.col("a._athlete_key"), "left")
+               .join(a, F.col("f._athlete_key") == F.col("a.athlete_id"), "left")
                .join(c, F.col("a.athlete_country_code") == F.col("c.country_code"), "left"))
     cols = []
     for name in STAR_COLUMNS:

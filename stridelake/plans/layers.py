@@ -5,12 +5,9 @@ joined star as DataFrames built on demand.
 
 A job that reads silver through several layers at once (the fact and two
 dimensions under the star join) would otherwise deduplicate the raw rows
-once per branch: the branches differ by the NULL-key filters Catalyst
-infers from each join, so their shuffles cannot be reused.  With
-``share_silver=True`` silver is computed once and checkpointed into the
-session's shared checkpoint folder (which also cuts the lineage, so a lost
-executor recomputes from the checkpoint, not from the raw scan).  Without a
-checkpoint folder the layers stay lazy.
+once per branch.  With ``share_silver=True`` silver is computed once, written
+as Parquet into the session's shared folder and read from there by every
+layer, each with only the columns it needs.
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import cleaning, model
+from stridelake.session import run_folder
 from stridelake.sources import tables
 
 
@@ -33,7 +31,7 @@ class Layers:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return tables.spread_narrow_scan(tables.result_rows(self.spark, self.root))
+        return tables.result_rows(self.spark, self.root)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -49,14 +47,12 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return cleaning.silver_results(self.rows, self.files)
-
-    @cached_property
-    def gold_source(self) -> DataFrame:
-        """Silver as read by the fact and the dimensions (checkpointed when shared)."""
-        if self.share_silver and self.spark.sparkContext.getCheckpointDir():
-            return self.silver.checkpoint(eager=True)
-        return self.silver
+        silver = cleaning.silver_results(self.rows, self.files)
+        if not self.share_silver:
+            return silver
+        path = run_folder(self.spark, "silver")
+        silver.write.parquet(path)
+        return self.spark.read.schema(silver.schema).parquet(path)
 
     @cached_property
     def valid_rows(self) -> DataFrame:
@@ -65,15 +61,15 @@ class Layers:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return model.fct_results(self.gold_source)
+        return model.fct_results(self.silver)
 
     @cached_property
     def events(self) -> DataFrame:
-        return model.dim_events(self.gold_source)
+        return model.dim_events(self.silver)
 
     @cached_property
     def athletes(self) -> DataFrame:
-        return model.dim_athlete(self.gold_source)
+        return model.dim_athlete(self.silver)
 
     @cached_property
     def country_dim(self) -> DataFrame:

@@ -27,26 +27,29 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import marts, model
 from stridelake.sources import countries as country_source
-from stridelake.streaming.bronze import start_bronze_stream
+from stridelake.streaming.bronze import start_bronze_stream, start_empty_bronze
 from stridelake.streaming.silver import start_fact_stream, start_rejects_stream, start_silver_stream
 
-# Every table the refresh writes, with its layer schema, in dependency order.
-TABLES = (
-    ("bronze", "bronze_results"),
-    ("bronze", "bronze_countries"),
-    ("silver", "silver_results"),
-    ("gold", "fct_results"),
-    ("gold", "dim_events"),
-    ("gold", "dim_athlete"),
-    ("gold", "dim_country"),
-    ("gold", "dim_date"),
-    ("gold", "mart_distance_races"),
-    ("gold", "mart_timed_races"),
-    ("gold", "mart_host_races"),
-    ("gold", "mart_gender_popularity"),
-    ("gold", "mart_top_countries"),
-    ("gold", "mart_events_calendar"),
-)
+# Every table the refresh writes, with its layer and what it holds, in dependency order.
+DESCRIPTIONS = {
+    ("bronze", "bronze_results"): "Every landed result line with its file, line number, arrival and load time.",
+    ("bronze", "bronze_countries"): "The country lookup as last loaded.",
+    ("silver", "silver_results"): "Valid results, cleaned, one row per event, athlete and performance.",
+    ("gold", "fct_results"): "One row per result with its hashed key, event, athlete and measures.",
+    ("gold", "dim_events"): "One row per event: name, host, dates, unit and distance.",
+    ("gold", "dim_athlete"): "One row per athlete, from the latest race.",
+    ("gold", "dim_country"): "Country codes with name and continent.",
+    ("gold", "dim_date"): "The calendar from 1900 to 2030.",
+    ("gold", "mart_distance_races"): "Results of races over kilometres and miles, with event, athlete and country.",
+    ("gold", "mart_timed_races"): "Results of races over hours, with event, athlete and country.",
+    ("gold", "mart_host_races"): "Results of races held in one country.",
+    ("gold", "mart_gender_popularity"): "Finishers and mean age by unit, event name, gender and country.",
+    ("gold", "mart_top_countries"): "Finishers by athlete country, unit and event name.",
+    ("gold", "mart_events_calendar"): "Events with results and the calendar of their first day.",
+    ("bronze", "bronze_malformed_lines"): "Landed lines that do not fit their file's header.",
+    ("silver", "silver_rejected_rows"): "Result rows that the cleaning rejects, with the reason.",
+}
+TABLES = tuple(DESCRIPTIONS)[:14]
 
 QUARANTINE = ("bronze", "bronze_malformed_lines")
 REJECTS = ("silver", "silver_rejected_rows")
@@ -54,9 +57,14 @@ REJECTS = ("silver", "silver_rejected_rows")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of the layers under one root (a shared, durable folder)."""
+    """Folder layout of the layers under one root (a shared, durable folder).
+
+    ``schema_prefix`` goes before the catalog's layer schemas, so that several
+    warehouses can share a catalog.
+    """
 
     root: str
+    schema_prefix: str = ""
 
     def table(self, name: str) -> str:
         layer = dict((n, s) for s, n in (*TABLES, QUARANTINE, REJECTS))[name]
@@ -77,12 +85,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _register(spark: SparkSession, layer: str, name: str, path: str, partitioned: bool = False) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(f"{layer}.{name}")
+def _register(spark: SparkSession, warehouse: Warehouse, layer: str, name: str) -> None:
+    """Add the table to the catalog if it is new there, else let readers see its new files."""
+    table = f"{warehouse.schema_prefix}{layer}.{name}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {warehouse.schema_prefix}{layer}")
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=warehouse.table(name), source="parquet", description=DESCRIPTIONS[layer, name])
+    if "batch" in spark.table(table).columns:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
 
 
 def _replace(df: DataFrame, path: str) -> None:
@@ -101,15 +112,14 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
     w = warehouse
     _run(start_bronze_stream(spark, landing_dir, w.table("bronze_results"), w.table("bronze_malformed_lines"),
                              w.checkpoint("bronze"), arrivals=arrivals))
+    if not _exists(spark, w.table("bronze_results")):
+        start_empty_bronze(spark, w.table("bronze_results"), w.table("bronze_malformed_lines"))
     _replace(country_source.read_countries_csv(spark, countries_csv), w.table("bronze_countries"))
 
-    if _exists(spark, w.table("bronze_results")):
-        _run(start_silver_stream(spark, w.table("bronze_results"), w.table("silver_results"),
-                                 w.checkpoint("silver")))
-        _run(start_rejects_stream(spark, w.table("bronze_results"), w.table("silver_rejected_rows"),
-                                  w.checkpoint("silver_rejected_rows")))
-    if _exists(spark, w.table("silver_results")):
-        _run(start_fact_stream(spark, w.table("silver_results"), w.table("fct_results"), w.checkpoint("fct")))
+    _run(start_silver_stream(spark, w.table("bronze_results"), w.table("silver_results"), w.checkpoint("silver")))
+    _run(start_rejects_stream(spark, w.table("bronze_results"), w.table("silver_rejected_rows"),
+                              w.checkpoint("silver_rejected_rows")))
+    _run(start_fact_stream(spark, w.table("silver_results"), w.table("fct_results"), w.checkpoint("fct")))
 
     silver = spark.read.parquet(w.table("silver_results"))
     _replace(model.dim_events(silver), w.table("dim_events"))
@@ -133,10 +143,8 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
     _replace(marts.mart_top_countries(star), w.table("mart_top_countries"))
     _replace(marts.mart_events_calendar(fact, events, dates), w.table("mart_events_calendar"))
 
-    for layer, name in (*TABLES, QUARANTINE, REJECTS):
-        if _exists(spark, w.table(name)):
-            _register(spark, layer, name, w.table(name), partitioned=name.startswith("bronze_")
-                      and name != "bronze_countries")
+    for layer, name in DESCRIPTIONS:
+        _register(spark, w, layer, name)
     return table_sizes(spark, w)
 
 

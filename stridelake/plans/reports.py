@@ -8,6 +8,7 @@ a lazy DataFrame over the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.operators import analytics, cleaning, landing, marts, model, profiling, quality
 from stridelake.plans.layers import Layers
@@ -300,7 +301,9 @@ def athlete_progression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def performance_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.performance_outliers(Layers(spark, root).silver)
+    layers = Layers(spark, root)
+    rows = layers.rows.withColumn("raw_performance", F.col("athlete_performance"))
+    return analytics.performance_outliers(cleaning.silver_results(rows, layers.files, extra=("raw_performance",)))
 
 
 def event_name_harmonisation(spark: SparkSession, root: str) -> DataFrame:

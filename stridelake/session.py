@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,16 +45,23 @@ def build_session(master: str | None = None, app_name: str = "stridelake",
     return builder.getOrCreate()
 
 
+@functools.cache
+def _process_dir() -> str:
+    return tempfile.mkdtemp(prefix="stridelake-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that write intermediate tables or stream state put them under this
-    folder, which every executor can reach.  It must be set by the cluster
-    (or by a test); no machine-local fallback is used.
+    folder, which every executor can reach, so a cluster must set it.  Only a
+    session whose executors are threads of this machine gets one of its own.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        path = _process_dir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
     return path

@@ -65,23 +65,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parquet splits follow row groups, so a small table written as one row
-    group is read by one task, and every narrow step after it (parsing,
-    hashing, partial aggregation) runs on one core.  Such a scan is
-    round-robin repartitioned to the default parallelism.  A large table
-    already has at least that many splits and is left as it is, so this adds
-    no shuffle at scale.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def result_rows(spark: SparkSession, root: str) -> DataFrame:
     """Parsed result lines: file_name, line_no, the 13 raw columns and bib."""
     return read_table(spark, root, "result_rows")

@@ -65,50 +65,41 @@ def test_quantiles_on_a_skewed_group(spark):
         assert _rank_ok(values, got[e].p90_hours, 0.9)
 
 
-def test_performance_outliers_match_a_brute_force_review(spark, silver):
-    flagged = {(r.event_id, r.athlete_id, r.athlete_performance): r.reason
-               for r in analytics.performance_outliers(silver).collect()}
-    scored = silver.select("event_id", "athlete_id", "athlete_performance", "event_unit_type",
-                           "event_distance_km", "event_distance_value").collect()
-
-    def hours_of(text):
-        import re
-        m = re.fullmatch(r"(\d+):(\d{2}):(\d{2})", text or "")
-        if m:
-            return int(m[1]) + int(m[2]) / 60 + int(m[3]) / 3600
-        m = re.fullmatch(r"(\d+)d (\d{2}):(\d{2}):(\d{2})", text or "")
-        if m:
-            return 24 * int(m[1]) + int(m[2]) + int(m[3]) / 60 + int(m[4]) / 3600
-        return None
-
-    for r in scored:
-        key = (r.event_id, r.athlete_id, r.athlete_performance)
-        if r.event_unit_type in ("km", "mi"):
-            h = hours_of(r.athlete_performance)
-            if h is None:
-                assert flagged.get(key) == "unreadable_time"
-            elif h == 0:
-                assert flagged.get(key) == "zero_time"
-            elif r.event_distance_km is not None:
-                speed = round(float(r.event_distance_km) / h + 1e-12, 2)
-                if speed > analytics.MAX_PLAUSIBLE_KMH:
-                    assert flagged.get(key) == "too_fast"
-                elif speed < analytics.MIN_PLAUSIBLE_KMH:
-                    assert flagged.get(key) == "too_slow"
-    assert set(flagged.values()) <= {"unreadable_time", "zero_time", "too_fast", "too_slow",
-                                     "fast_for_event", "slow_for_event"}
+def test_performance_outliers_read_the_raw_performance(spark):
+    # Results invented for the test: event, unit, length in km, value, raw performance and the reason to expect.
+    cases = [("km", 50.0, 50.0, "7:00:00 H ", None), ("km", 50.0, 50.0, "07:00:00", None), ("km", 50.0, 50.0, "0:10:00 h", "too_fast"),
+             ("km", 50.0, 50.0, "0:00:00 h", "zero_time"), ("km", 50.0, 50.0, "1:2:3 x", "unreadable_time"),
+             ("km", 50.0, 50.0, "9d 00:00:00 h", "too_slow"), ("h", None, 24.0, "150 mi", None), ("h", None, 24.0, "900.0 KM", "too_fast")]
+    rows = [(str(i), str(i), p, "e", 2020, unit, km, value, p) for i, (unit, km, value, p, _) in enumerate(cases)]
+    table = spark.createDataFrame(rows, "event_id string, athlete_id string, athlete_performance string, event_name string, "
+                                        "year_of_event int, event_unit_type string, event_distance_km double, "
+                                        "event_distance_value double, raw_performance string")
+    assert {r.event_id: r.reason for r in analytics.performance_outliers(table).collect()} == {
+        str(i): c[-1] for i, c in enumerate(cases) if c[-1]}
+    everything = analytics.performance_outliers(table, max_kmh=0.1).where("event_id = 6").first()
+    assert everything.speed_kmh == 10.06
 
 
 def test_series_key_groups_spellings(spark):
     # Race names invented for the test.
     names = ["Grönås Ultra", "gronas  ultra 2019", "The Grönås Ultra Race", "Other Trail", "10th Other Trail",
-             "Kallberg 100", None]
+             "Kallberg 100", None, "Kroměříž Trail", "KROMERIZ", "Ultra Trail", "!!", "Белые ночи", "Άθλος", "東京"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     keys = {r.n: r.k for r in df.select("n", analytics.series_key("n").alias("k")).collect()}
     assert keys["Grönås Ultra"] == keys["gronas  ultra 2019"] == keys["The Grönås Ultra Race"] == "gronas"
     assert keys["Other Trail"] == keys["10th Other Trail"] == "other"
     assert keys["Kallberg 100"] == "kallberg"
     assert keys[None] is None
+    assert keys["Kroměříž Trail"] == keys["KROMERIZ"] == "kromeriz"
+    assert keys["Ultra Trail"] == "ultra trail" and keys["!!"] == "!!"
+    assert len({keys["Белые ночи"], keys["Άθλος"], keys["東京"]}) == 3
+
+
+def test_small_distinct_counts_are_exact(spark):
+    """Made-up athletes: 19 in each of 3,000 countries."""
+    rows = spark.range(57_000).selectExpr("CAST(id DIV 19 AS STRING) AS athlete_country_code", "CAST(id AS STRING) AS athlete_id")
+    found = analytics.approx_distinct_athletes_by_country(rows)
+    assert found.where("athletes_estimate != 19").count() == 0 and found.count() == 3000
 
 
 def test_harmonisation_covers_every_name(spark, silver):

@@ -46,3 +46,10 @@ def test_deduplication_aggregates_before_the_shuffle(spark):
 def test_calendar_is_the_only_forced_broadcast(spark):
     text = plan_text(reports.calendar_join(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text
+
+
+def test_shared_silver_is_deduplicated_once(spark):
+    """Jobs that read silver through several layers read a stored copy."""
+    for name in ("star_join", "reconcile_events_per_year", "layer_row_counts", "top_events_per_year"):
+        assert "partial_min(struct(_o0, (arrived_at" not in plan_text(getattr(reports, name)(spark, data_dir("sf0.001"))), name
+    assert plan_text(reports.silver_rejection_counts(spark, data_dir("sf0.001"))).count("partial_min(") == 1
