@@ -35,6 +35,8 @@ class LibraryEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a worker per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         vocab = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocab.values()) + 1, bool)
