@@ -15,6 +15,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.operators import cleaning, model
 from stridelake.session import run_folder
@@ -50,10 +51,19 @@ class Layers:
         silver = cleaning.silver_results(self.rows, self.files)
         if not self.share_silver:
             return silver
+        return self.stored(silver)
+
+    def stored(self, silver: DataFrame) -> DataFrame:
+        """``silver`` written once into the shared folder and read from there."""
         path = run_folder(self.spark, "silver")
         silver.write.parquet(path)
         return self.spark.read.schema(silver.schema).parquet(path)
 
+    def silver_with_raw(self, *columns: str) -> DataFrame:
+        """Silver with the ``raw_performance`` as landed and other raw ``columns`` of each kept row."""
+        rows = self.rows.withColumn("raw_performance", F.col("athlete_performance"))
+        return cleaning.silver_results(rows, self.files, extra=("raw_performance", *columns))
+
     @cached_property
     def valid_rows(self) -> DataFrame:
         """Valid raw rows with event key and stripped performance, before deduplication."""

@@ -8,9 +8,8 @@ a lazy DataFrame over the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stridelake.operators import analytics, cleaning, landing, marts, model, profiling, quality
+from stridelake.operators import analytics, cleaning, landing, marts, model, profiling, quality, races
 from stridelake.plans.layers import Layers
 
 
@@ -301,15 +300,35 @@ def athlete_progression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def performance_outliers(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
-    rows = layers.rows.withColumn("raw_performance", F.col("athlete_performance"))
-    return analytics.performance_outliers(cleaning.silver_results(rows, layers.files, extra=("raw_performance",)))
+    return analytics.performance_outliers(Layers(spark, root).silver_with_raw())
 
 
 def event_name_harmonisation(spark: SparkSession, root: str) -> DataFrame:
     return analytics.event_name_harmonisation(Layers(spark, root).silver)
 
 
+# --- races and returning athletes -----------------------------------------------
+
+def dim_races(spark: SparkSession, root: str) -> DataFrame:
+    """Races that share an event key kept apart, with their dates as written."""
+    layers = Layers(spark, root)
+    return races.dim_races(layers.stored(layers.silver_with_raw("event_dates")))
+
+
+def race_placings(spark: SparkSession, root: str) -> DataFrame:
+    """Every result's place in its race, overall, by gender and by age category."""
+    layers = Layers(spark, root)
+    return races.race_placings(layers.stored(layers.silver_with_raw("event_dates")))
+
+
+def athlete_country_history(spark: SparkSession, root: str) -> DataFrame:
+    return races.athlete_country_history(Layers(spark, root).silver)
+
+
+def returning_runners(spark: SparkSession, root: str) -> DataFrame:
+    return races.returning_runners(Layers(spark, root).silver)
+
+
 # --- landing-folder monitoring ------------------------------------------------
 
 def snake_case_columns(spark: SparkSession, root: str) -> DataFrame:
