@@ -11,6 +11,8 @@ its file.  The folder ``tokens`` beside them lists the ids by frequency.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stridelake.llm.byte_bpe import MATCHES
 from stridelake.llm.chunk_memo import ChunkMemo
 from stridelake.llm.common import documents, map_texts, store, vocabulary, worker_state
 from stridelake.session import run_folder
@@ -27,35 +30,61 @@ from stridelake.session import run_folder
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
+# Byte-level vocabularies write each byte as a character: itself if it can be
+# seen, else the next free one from 256 on.
+SEEN = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(SEEN)))}
+
+
 class LibraryEncoder:
-    """Encodes chunks with the tokenizers library, many in one call.
+    """Encodes chunks with the tokenizers library, each distinct piece once.
 
-    Chunks that begin with a space and hold no other one are joined: each
-    token that begins with a space then opens the next chunk.
+    Chunks are cut by the split pattern of byte-level vocabularies and the
+    library's model encodes the pieces.  The library may know other letters
+    and digits than the pattern here; chunks with such characters, and those
+    with an added token, are left to the library whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = 1_000_000):
         # Spark runs a worker per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        vocab = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocab.values()) + 1, bool)
-        self.opens[[i for token, i in vocab.items() if token.startswith("Ġ")]] = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or r"(?!)").search
+        self.known, self.odd = set(), set()
+        self.pieces, self.limit = {}, limit
+
+    def cut_alike(self, character: str) -> bool:
+        """Whether the library and the pattern cut at this character in the same places."""
+        probe = f"a{character}1a{character}!"
+        cuts = self.tokenizer.pre_tokenizer.pre_tokenize_str(probe)
+        return [end - start for _, (start, end) in cuts] == list(map(len, MATCHES(probe)))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_piece(self, piece: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return array("I", [t.id for t in tokens]).tobytes()
 
     def __call__(self, chunks: list[str]) -> list[bytes]:
-        plain = [i for i, c in enumerate(chunks) if c[:1] == " " and len(c.split()) == 1 and len(c.split(" ")) == 2
-                 and not c[1].isspace() and not c[-1].isspace()]
-        rest = sorted(set(range(len(chunks))).difference(plain))
-        out = dict(zip(rest, map(np.ndarray.tobytes, self.encode([chunks[i] for i in rest])), strict=True))
-        runs = [plain[i:i + 2000] for i in range(0, len(plain), 2000)]
-        for run, ids in zip(runs, self.encode(["".join([chunks[i] for i in run]) for run in runs]), strict=True):
-            starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
-            data = ids.tobytes()
-            out |= zip(run, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])], strict=True)
-        return [out[i] for i in range(len(chunks))]
+        new = set().union(*chunks) - self.known
+        self.known |= new
+        self.odd.update(c for c in new if not self.cut_alike(c))
+        if len(self.pieces) > self.limit:
+            self.pieces.clear()
+        out, whole = [], []
+        for i, chunk in enumerate(chunks):
+            if self.has_added(chunk) or not self.odd.isdisjoint(chunk):
+                whole.append(i)
+                out.append(b"")
+                continue
+            cut = MATCHES(chunk)
+            for piece in cut:
+                if piece not in self.pieces:
+                    self.pieces[piece] = self.encode_piece(piece)
+            out.append(b"".join([self.pieces[piece] for piece in cut]))
+        encoded = self.tokenizer.encode_batch_fast([chunks[i] for i in whole], add_special_tokens=False)
+        for i, e in zip(whole, encoded, strict=True):
+            out[i] = np.array(e.ids, "<u4").tobytes()
+        return out
 
 
 def pack(texts: list[np.ndarray]) -> tuple[list[bytes], list[bytes]]:

@@ -11,7 +11,8 @@ from stridelake.llm.common import vocabulary
 from stridelake.llm.token_files import pack, read_token_files, unpack, write_token_files
 
 ODD = [None, "", " ", "  ", " a", "a ", "a  b", "a\n b", "a\n  b\t\t c ", "<|endoftext|> z <|endoftext|>b", "é中\U0001f600 z",
-       "a" * 3000, "\x00 \x00", "x\x1c y", "x \x1c  y", "same", "same"]
+       "a" * 3000, "\x00 \x00", "x\x1c y", "x \x1c  y", "same", "same",
+       "a\u208fb \u058b1! x\u0c5c9 it's"]
 
 
 def test_packing_round_trip():
