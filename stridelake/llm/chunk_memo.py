@@ -9,16 +9,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 
 TWO_SPACES = re.compile(r"\s\s")
 CUT = re.compile(r"(?<=\S) ")
+FIRST = "^ "  # begins no other chunk: inside a chunk no space follows a visible character
 
 
 class ChunkMemo(dict):
     """Maps chunks to their ids (little-endian unsigned 32-bit, as bytes).
 
     ``encode_chunks`` encodes a list of strings.  A chunk is kept without its
-    leading space; the first chunk of a text, which has none, is a 1-tuple.
+    leading space; the first chunk of a text, which has none, is kept behind FIRST.
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000):
@@ -31,10 +36,16 @@ class ChunkMemo(dict):
         cut = []
         for text in texts:
             parts = CUT.split(text) if TWO_SPACES.search(text) else text.split(" ")
-            parts[0] = (parts[0],)
+            parts[0] = FIRST + parts[0]
             cut.append(parts)
         if len(self) > self.limit:
             self.clear()
-        new = list(set().union(*cut).difference(self))
-        self.update(zip(new, self.encode_chunks([c[0] if type(c) is tuple else " " + c for c in new]), strict=True))
-        return [b"".join(map(self.__getitem__, parts)) for parts in cut]
+        # Number the distinct chunks, look each up once and lay their ids out in the order of the texts.
+        places = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [c for c in distinct if c not in self]
+        self.update(zip(new, self.encode_chunks([c[2:] if c.startswith(FIRST) else " " + c for c in new]), strict=True))
+        laid = pa.array(map(self.__getitem__, distinct), pa.large_binary()).take(places.indices)
+        _, offsets, ids = laid.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, cut)])].tolist()
+        return [ids[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stridelake.llm.byte_bpe import MATCHES
+from stridelake.llm.byte_bpe import MATCHES, split
 from stridelake.llm.chunk_memo import ChunkMemo
 from stridelake.llm.common import documents, map_texts, store, vocabulary, worker_state
 from stridelake.session import run_folder
@@ -34,6 +34,7 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 # seen, else the next free one from 256 on.
 SEEN = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(SEEN)))}
+SPACE = chr(BYTE_CHARACTERS[32])
 
 
 class LibraryEncoder:
@@ -61,7 +62,11 @@ class LibraryEncoder:
         return [end - start for _, (start, end) in cuts] == list(map(len, MATCHES(probe)))
 
     def encode_piece(self, piece: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        if piece.isascii() and piece.isprintable():
+            written = piece.replace(" ", SPACE)
+        else:
+            written = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        tokens = self.tokenizer.model.tokenize(written)
         return array("I", [t.id for t in tokens]).tobytes()
 
     def __call__(self, chunks: list[str]) -> list[bytes]:
@@ -76,7 +81,7 @@ class LibraryEncoder:
                 whole.append(i)
                 out.append(b"")
                 continue
-            cut = MATCHES(chunk)
+            cut = split(chunk)
             for piece in cut:
                 if piece not in self.pieces:
                     self.pieces[piece] = self.encode_piece(piece)
