@@ -196,7 +196,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     ranked = np.array(spark.read.parquet(os.path.join(path, "tokens")).first().ids, "<u4")
     files = spark.read.parquet(os.path.join(path, "documents"))
-    # One row a shard, in the order of the shards.
+    # One row a shard, in the order of the shards; there are as many as the sort had partitions.
     sizes = files.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
@@ -211,7 +211,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                                  names=["doc_id", "shard", "offset", "n_tokens", "ids"])
 
     read = files.mapInArrow(unpacked, "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids binary")
-    return read.join(sizes, "shard").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    return read.join(F.broadcast(sizes), "shard").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def document_token_files(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
