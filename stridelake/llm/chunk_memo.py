@@ -8,13 +8,15 @@ encode alike wherever they occur, so a memo of chunks gives whole texts.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-TWO_SPACES = re.compile(r"\s\s")
+# A space behind another white-space character, where no chunk begins.
+INNER = [chr(c) + " " for c in range(sys.maxunicode) if chr(c).isspace()]
 CUT = re.compile(r"(?<=\S) ")
 FIRST = "^ "  # begins no other chunk: inside a chunk no space follows a visible character
 
@@ -35,7 +37,7 @@ class ChunkMemo(dict):
         """The ids of whole texts."""
         cut = []
         for text in texts:
-            parts = CUT.split(text) if TWO_SPACES.search(text) else text.split(" ")
+            parts = CUT.split(text) if any(map(text.__contains__, INNER)) else text.split(" ")
             parts[0] = FIRST + parts[0]
             cut.append(parts)
         if len(self) > self.limit:
@@ -43,9 +45,13 @@ class ChunkMemo(dict):
         # Number the distinct chunks, look each up once and lay their ids out in the order of the texts.
         places = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
         distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [c for c in distinct if c not in self]
-        self.update(zip(new, self.encode_chunks([c[2:] if c.startswith(FIRST) else " " + c for c in new]), strict=True))
-        laid = pa.array(map(self.__getitem__, distinct), pa.large_binary()).take(places.indices)
+        found = list(map(self.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        chunks = [distinct[i] for i in new]
+        encoded = self.encode_chunks([c[2:] if c.startswith(FIRST) else " " + c for c in chunks])
+        for i, chunk, ids in zip(new, chunks, encoded, strict=True):
+            found[i] = self[chunk] = ids
+        laid = pa.array(found, pa.large_binary()).take(places.indices)
         _, offsets, ids = laid.buffers()
         ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, cut)])].tolist()
         return [ids[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]

@@ -70,14 +70,16 @@ class LibraryEncoder:
         return array("I", [t.id for t in tokens]).tobytes()
 
     def __call__(self, chunks: list[str]) -> list[bytes]:
-        new = set().union(*chunks) - self.known
+        characters = set().union(*chunks)
+        new = characters - self.known
         self.known |= new
         self.odd.update(c for c in new if not self.cut_alike(c))
+        odd = self.odd & characters
         if len(self.pieces) > self.limit:
             self.pieces.clear()
         out, whole = [], []
         for i, chunk in enumerate(chunks):
-            if self.has_added(chunk) or not self.odd.isdisjoint(chunk):
+            if odd and not odd.isdisjoint(chunk) or self.has_added(chunk):
                 whole.append(i)
                 out.append(b"")
                 continue
@@ -142,8 +144,8 @@ def by_frequency(encoded: DataFrame, kind: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(text, kind))
+            for at in range(0, len(batch), 1000):
+                found = np.bincount(np.frombuffer(b"".join(batch.column(0).slice(at, 1000).to_pylist()), kind))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[:len(found)] += found
