@@ -4,7 +4,8 @@ Each text's statistics become a short vector.  For every language and source
 the minimum-covariance-determinant estimate describes the usual texts: mean and
 covariance of the three quarters of texts that lie closest to them, found by
 repeated concentration.  A text far from its own group in Mahalanobis distance
-is rejected.  All steps are built-in column functions and partial aggregates.
+is rejected.  Groups too small for an estimate are compared with all texts of
+their language.  All steps are built-in column functions and partial aggregates.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ COVERAGE = 0.75    # share of a group that its estimate describes
 # The covariance of the closest 75% of normal 4-vectors, times this, is that of all.
 CONSISTENCY = 1.49
 STEPS = 4          # concentration steps
-GROUP_ROWS = 50    # smaller groups share the estimate of their language
+GROUP_ROWS = 50    # smaller groups are judged by the estimate of their whole language
 CUTOFF = 60.0      # squared distance beyond which a text is rejected
 # Vector entries, each with the smallest spread that tells texts apart; most
 # texts have no symbols or repeats at all, which alone would give no spread.
@@ -32,6 +33,8 @@ ENTRIES = {
 }
 SPREADS = list(ENTRIES.values())
 SIZE = len(ENTRIES)
+# What names a group; own is false for that of a whole language, which has no source.
+GROUP = ("in_lang", "in_source", "own")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def distance(entries: list[Column]) -> Column:
 def estimate(vectors: DataFrame, scale: float) -> DataFrame:
     """Mean and whitening matrix of each group: the inverse Cholesky factor of its covariance."""
     x = [F.col(f"x{i}") for i in range(SIZE)]
-    sums = vectors.groupBy("in_lang", "in_source").agg(
+    sums = vectors.groupBy(*GROUP).agg(
         *(F.avg(x[i]).alias(f"m{i}") for i in range(SIZE)),
         *(F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(SIZE) for j in range(i + 1)))
     for i in range(SIZE):
@@ -87,21 +90,21 @@ def estimate(vectors: DataFrame, scale: float) -> DataFrame:
         for j in range(i - 1, -1, -1):
             rest = sum((F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)), F.lit(0.0))
             sums = sums.withColumn(f"w{i}{j}", -rest / F.col(f"l{i}{i}"))
-    return sums.select("in_lang", "in_source", F.array(*(f"m{i}" for i in range(SIZE))).alias("mean"),
+    return sums.select(*GROUP, F.array(*(f"m{i}" for i in range(SIZE))).alias("mean"),
                        F.array(*(F.col(f"w{i}{j}") if j <= i else F.lit(0.0) for i in range(SIZE) for j in range(SIZE))).alias("w"))
 
 
-def joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def joined(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
     """Rows with the columns of their group; a missing language or source is a group of its own."""
-    return rows.join(groups, rows.in_lang.eqNullSafe(groups.in_lang) & rows.in_source.eqNullSafe(groups.in_source)).drop(
-        groups.in_lang, groups.in_source)
+    return rows.join(groups, [rows[c].eqNullSafe(groups[c]) for c in GROUP], how).drop(*(groups[c] for c in GROUP))
 
 
 def text_outliers(docs: DataFrame) -> DataFrame:
     """Per document: its counts, base_failed, kept and the squared distance.
 
     base_failed: under 20 words, or over 30% of them in repeated windows.  kept
-    is false for those and for outliers of their language and source.
+    is false for those and for outliers of their language and source; sources with
+    few usable texts are judged by all usable texts of the language.
     A null or empty text has no words and fails; repeated rows are judged each;
     other columns than doc_id, text, lang and source are not read.
     """
@@ -111,21 +114,24 @@ def text_outliers(docs: DataFrame) -> DataFrame:
     sizes = rows.where("NOT base_failed").groupBy("lang", "source").count()
     large = sizes.where(F.col("count") >= GROUP_ROWS).select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), F.lit(True).alias("large"))
     grouped = rows.join(large, rows.lang.eqNullSafe(large.in_lang) & rows.source.eqNullSafe(large.in_source), "left").select(
-        rows["*"], F.col("lang").alias("in_lang"), F.when(F.col("large"), F.col("source")).alias("in_source"))
+        rows["*"], F.col("lang").alias("in_lang"), F.when(F.col("large"), F.col("source")).alias("in_source"),
+        F.coalesce("large", F.lit(False)).alias("own"))
     grouped = store(grouped, "text-vectors")
-    usable = grouped.where("NOT base_failed")
     x = [F.col(f"x{i}") for i in range(SIZE)]
+    vectors = grouped.where("NOT base_failed").select(*GROUP, *x)
+    # Every text counts for its language, those of large groups for their group too.
+    whole = vectors.withColumns({"in_source": F.lit(None).cast("string"), "own": F.lit(False)})
+    usable = vectors.where("own").union(whole)
     # Begin at the medians, with the smallest spreads as units.
-    start = usable.groupBy("in_lang", "in_source").agg(F.array(*(F.percentile_approx(c, 0.5, 1000) for c in x)).alias("mean"))
+    start = usable.groupBy(*GROUP).agg(F.array(*(F.percentile_approx(c, 0.5, 1000) for c in x)).alias("mean"))
     units = F.array(*(F.lit(1 / SPREADS[i] if i == j else 0.0) for i in range(SIZE) for j in range(SIZE)))
     groups = store(start.withColumn("w", units), "text-groups")
     for _ in range(STEPS):
         near = joined(usable, groups).withColumn("d", distance(x))
-        limits = near.groupBy("in_lang", "in_source").agg(F.percentile_approx("d", COVERAGE, 1000).alias("most"))
+        limits = near.groupBy(*GROUP).agg(F.percentile_approx("d", COVERAGE, 1000).alias("most"))
         groups = store(estimate(joined(near, limits).where("d <= most"), CONSISTENCY), "text-groups")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = grouped.join(groups, grouped.in_lang.eqNullSafe(groups.in_lang) & grouped.in_source.eqNullSafe(groups.in_source), "left")
-    return judged.withColumn("distance", distance(x)).select(
+    return joined(grouped, groups, "left").withColumn("distance", distance(x)).select(
         "doc_id", *counts, "base_failed", (~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))).alias("kept"), "distance")
 
 

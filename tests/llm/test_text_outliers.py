@@ -41,3 +41,18 @@ def test_outliers_go_and_usual_texts_stay(spark):
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts + odd)], "doc_id long, text string, lang string, source string")
     kept = {r.doc_id for r in text_outliers(docs).where("kept").collect()}
     assert kept == set(range(300)) | {320, 321}
+
+
+def test_small_sources_are_judged_by_their_whole_language(spark):
+    rnd = random.Random(4)
+
+    def text(mark: str = "") -> str:
+        return " ".join("".join(rnd.choices("aeinst", k=rnd.randrange(1, 12))) + mark for _ in range(rnd.randrange(30, 300)))
+
+    # Texts full of symbols, made up for this test, are all that some small sources have.
+    rows = [(text(), "en", source) for source in ("large", "larger", None) for _ in range(150)]
+    rows += [(text("###"), "en", "three") for _ in range(3)] + [(text("###"), "de", "forty") for _ in range(40)]
+    rows += [(text(), "de", "large") for _ in range(200)] + [(text(), "de", None) for _ in range(5)] + [(text(), "en", "few") for _ in range(2)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in text_outliers(docs).where("kept").collect()}
+    assert kept == {i for i, r in enumerate(rows) if r[2] not in ("three", "forty")}
