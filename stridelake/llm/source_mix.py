@@ -4,7 +4,8 @@ A document can belong to several sources.  Documents are counted by membership
 pattern, and word capacity flows from patterns to the sources' quotas.  Taking a
 pattern's documents once is free, each further copy costs more than the last, so repeats
 spread as evenly as the quotas allow.  Within a pattern, whole copies go to all documents
-and the rest of the flow to documents in seeded order.
+and the rest of the flow to documents in seeded order, passing over those too long for
+the words still open.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from stridelake.llm.common import documents, map_texts, store
 COPIES = 3        # most times that a document is taken
 WEIGHTS = (1, 2, 3)
 BUCKET_ROWS = 1000  # documents of a bucket in the seeded order, about
+SLACK = 0.0001      # share of a pattern's words that may stay open though a document would fit
 
 
 def code_point_order(source: str | None) -> tuple:
@@ -76,6 +78,38 @@ def flow(capacity: dict[str, int], members: dict[str, list], quotas: dict[str |
         left[last] -= amount
 
 
+def take(rows: DataFrame, rest: dict[str, int]) -> DataFrame:
+    """``rows`` with ``extra`` 1 also for those that the open words of their pattern, ``rest``, now reach.
+
+    Whole buckets are taken in order; the one where the words end is filled document by document.
+    """
+    columns = rows.columns
+    # A row per pattern, which the driver has just held.
+    plan = rows.sparkSession.createDataFrame(list(rest.items()), "pattern string, rest bigint")
+    fits = (F.col("extra") == 0) & (F.col("size") <= F.col("rest"))
+    offered = rows.join(F.broadcast(plan), "pattern").withColumn("fits", fits)
+    order = Window.partitionBy("pattern").orderBy("bucket")
+    sums = offered.groupBy("pattern", "bucket").agg(F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).alias("words"), F.first("rest").alias("rest"))
+    # Words that remain when the seeded order reaches a bucket.
+    remain = sums.select("pattern", "bucket", "words", (F.col("rest") - F.sum("words").over(order) + F.col("words")).alias("open"))
+    placed = offered.join(store(remain, "mix-buckets"), ["pattern", "bucket"])
+
+    def fill(bucket: pd.DataFrame) -> pd.DataFrame:
+        """In the bucket where the words end, take each document that still fits."""
+        bucket = bucket.sort_values(["place", "doc_id", "size"])
+        left, extra = int(bucket["open"].iloc[0]), []
+        for size, fits, taken in zip(bucket["size"].tolist(), bucket["fits"].tolist(), bucket["extra"].tolist()):
+            new = int(fits and size <= left)
+            extra.append(taken + new)
+            left -= size * new
+        return bucket.assign(extra=extra)[columns]
+
+    last = (F.col("open") > 0) & (F.col("open") < F.col("words"))
+    whole = (F.col("fits") & (F.col("open") > 0)).cast("bigint")
+    plain = placed.where(~last).withColumn("extra", F.col("extra") + whole).select(columns)
+    return plain.union(placed.where(last).groupBy("pattern", "bucket").applyInPandas(fill, rows.schema))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 42, copies: int = COPIES) -> DataFrame:
     """Per document: doc_id, size (words), repeats, and its pattern's source_size and target.
 
@@ -101,33 +135,23 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
     taken = flow(capacity, sources, {s: round(t * scale) for s, t in target.items()}, copies)
     buckets = {r.pattern: -(-r.rows // BUCKET_ROWS) for r in found}
     plan = docs.sparkSession.createDataFrame(
-        [(p, taken[p] // max(1, capacity[p]), taken[p] % max(1, capacity[p]), buckets[p],
+        [(p, taken[p] // max(1, capacity[p]), buckets[p],
           sum(sizes[s] for s in sources[p]), sum(target[s] for s in sources[p])) for p in capacity],
-        "pattern string, whole bigint, rest bigint, buckets bigint, source_size bigint, target double")
+        "pattern string, whole bigint, buckets bigint, source_size bigint, target double")
 
     # The plan has a row per pattern, which the driver has just held.
-    placed = sized.join(F.broadcast(plan), "pattern").withColumn("bucket", F.pmod("place", "buckets"))
-    order = Window.partitionBy("pattern").orderBy("bucket")
-    sums = placed.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-    # Words that remain when the seeded order reaches a bucket.
-    remain = sums.select("pattern", "bucket", "words", (F.col("rest") - F.sum("words").over(order) + F.col("words")).alias("open"))
-    remain = store(remain, "mix-buckets")
-    placed = placed.join(remain, ["pattern", "bucket"])
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        """In the bucket where the flow ends, take each document that still fits."""
-        rows = rows.sort_values(["place", "doc_id", "size"])
-        left, extra = int(rows["open"].iloc[0]), []
-        for size in rows["size"].tolist():
-            extra.append(int(size <= left))
-            left -= size * extra[-1]
-        return rows.assign(extra=extra)[["doc_id", "size", "whole", "extra", "source_size", "target"]]
-
-    columns = ["doc_id", "size", "whole", "extra", "source_size", "target"]
-    last = (F.col("open") > 0) & (F.col("open") < F.col("words"))
-    plain = placed.where(~last).withColumn("extra", (F.col("open") > 0).cast("bigint")).select(columns)
-    ends = placed.where(last).groupBy("pattern", "bucket").applyInPandas(fill, plain.schema)
-    return plain.union(ends).select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("repeats"))
+    rows = sized.join(F.broadcast(plan), "pattern").withColumn("bucket", F.pmod("place", "buckets")).withColumn("extra", F.lit(0).cast("bigint"))
+    quota = {p: taken[p] % max(1, capacity[p]) for p in capacity}
+    rest = quota
+    # What a passed-over document leaves open goes on to later ones.  Words run
+    # out quickly, as only documents that fit them are offered again.
+    while any(rest.values()):
+        rows = store(take(rows, rest), "mixed-documents")
+        untaken = F.when((F.col("extra") == 0) & (F.col("size") > 0), F.col("size"))
+        ends = rows.groupBy("pattern").agg(F.sum(F.col("size") * F.col("extra")).alias("words"), F.min(untaken).alias("least")).collect()
+        left = {r.pattern: quota[r.pattern] - r.words for r in ends if r.least is not None and r.least <= quota[r.pattern] - r.words}
+        rest = {p: left[p] if left.get(p, 0) > SLACK * taken[p] else 0 for p in capacity}
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("repeats"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_mix_comes_near_its_targets(spark, monkeypatch):
         assert {r.source_size for r in own} == {sum(r.size for r in own)}
     assert sorted(got) == sorted(mix_sources(docs.repartition(5)).collect())
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_words_that_a_huge_document_leaves_open_go_to_later_ones(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "BUCKET_ROWS", 20)
+    rows = [(i, "w " * 50, ["a"]) for i in range(400)] + [(400, "w " * 9000, ["a"])] + [(i, "w " * 50, ["b"]) for i in range(401, 801)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sources array<string>").cache()
+    for seed in range(6):
+        own = [r for r in mix_sources(docs, (1, 2), seed).collect() if r.doc_id <= 400]
+        assert sum(r.size * r.repeats for r in own) == pytest.approx(own[0].target, abs=50)
