@@ -25,12 +25,52 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
+# The end of labels that name only the first sentence of a license; changed
+# licenses often begin like the original.
+OPENING = "-opening"
+
+MIT_OPENING = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+MIT = MIT_OPENING + (
+    " and associated documentation files [the software] to deal in the software without restriction including without limitation"
+    " the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons"
+    " to whom the software is furnished to do so subject to the following conditions"
+    " [1] the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or"
+    " substantial portions of the software"
+    " the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of"
+    " merchantability fitness for a particular purpose and noninfringement in no event shall {50} be liable for any claim damages or"
+    " other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or"
+    " the use or other dealings in the software")
+
+BSD_OPENING = "redistribution and use in source and binary forms with or without modification are permitted"
+BSD_CONDITIONS = BSD_OPENING + (
+    " provided that the following conditions are met"
+    " [1] [a] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"
+    " [2] [b] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following"
+    " disclaimer in the documentation and or other materials provided with the distribution")
+BSD_ADVERTISING = (
+    " [3] [c] all advertising materials mentioning features or use of this software must display the following acknowledgement"
+    " this product includes software developed by {50}")
+BSD_NAMES = (
+    " [3] [4] [c] [d] neither the name of {50} nor the names of its contributors may be used to endorse or promote products derived"
+    " from this software without specific prior written permission")
+BSD_DISCLAIMER = (
+    " this software is provided by {50} as is and any express or implied warranties including but not limited to the implied"
+    " warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {50} be liable for any"
+    " direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute"
+    " goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether in"
+    " contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if"
+    " advised of the possibility of such damage")
+
 # Notices under which texts and code are published, by the label of their license.
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license [version] 2 0 [the license]"),
     ("mit", "[released] [licensed] [distributed] under the [terms of the] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("mit", MIT),
+    ("mit" + OPENING, MIT_OPENING),
+    ("bsd-2-clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("bsd-3-clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    ("bsd-4-clause", BSD_CONDITIONS + BSD_ADVERTISING + BSD_NAMES + BSD_DISCLAIMER),
+    ("bsd" + OPENING, BSD_OPENING),
     ("bsd", "[released] [licensed] [distributed] under the [terms of the] [2 clause] [3 clause] bsd license"),
     ("gpl-2.0", "[licensed] under the [terms of the] [gnu] general public license [as published by the free software "
                 "foundation] [either] version 2"),
@@ -44,7 +84,7 @@ TEMPLATES = (
     ("cc-by-nc-4.0", "[licensed] under [a] [the] [creative commons] cc by nc 4 0"),
     ("cc-by-nd-4.0", "[licensed] under [a] [the] [creative commons] cc by nd 4 0"),
     ("cc0", "cc0 1 0 [universal]"),
-    ("copyright", "copyright [c] {8} all rights reserved"),
+    ("copyright", "copyright [c] {100} all rights reserved"),
 )
 
 # Bytes to words: letters A-Z in lower case, digits and all non-ASCII characters stay, the rest separates.
@@ -61,6 +101,8 @@ class TokenAutomaton:
         self.accepts: dict[int, str] = {}
         self.moves: dict[tuple[frozenset, bytes], frozenset] = {}
         self.start = self.closed([self.build(name, markup) for name, markup in templates])
+        # All other words lead to the same places.
+        self.words = {w for step in self.steps for w in step}
         # Words that can open a match; a text without any of them is done.
         self.openers = {w for p in self.start for w in self.steps[p]}
 
@@ -97,6 +139,7 @@ class TokenAutomaton:
         return frozenset(found)
 
     def move(self, state: frozenset, word: bytes) -> frozenset:
+        word = word if word in self.words else b""
         known = self.moves.get((state, word))
         if known is None:
             known = self.closed([self.steps[p][w] for p in state for w in (word, None) if w in self.steps[p]])
@@ -138,11 +181,14 @@ class NoticeScanner:
         words = plain.split()
         found = self.automaton.matches(words) if any(n in plain for n in self.needles) else []
         base = [(at, name[1:]) for at, _, name in found if name[0] == "="]
-        notices = {name for _, _, name in found if name[0] != "="}
+        whole = {(at, name) for at, _, name in found if name[0] != "=" and not name.endswith(OPENING)}
+        begun = {at for at, _ in whole}
+        openings = {name for at, _, name in found if name.endswith(OPENING) and name[0] != "=" and at not in begun}
+        notices = {name for _, name in whole}
         labels = {name for _, name in base}
         starts = [at for at, _ in base]
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)),
-                ",".join(sorted(labels | notices)), 1.0 if notices else 0.5 if labels else 0.0)
+                ",".join(sorted(labels | notices | openings)), 1.0 if notices else 0.5 if labels or openings else 0.0)
 
 
 def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -152,7 +198,8 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
     n_words; n_base, first_word and last_word (how many phrases, and where the
     first and last begin, from word 0; null without any); base_labels (of the phrases) and labels
     (of the notices too), distinct, sorted and comma-joined; score: 1 with a
-    whole notice, 0.5 with phrases alone, else 0.  Words are runs of
+    whole notice, 0.5 with phrases or the first sentence of a license alone
+    (its label ends in -opening), else 0.  Words are runs of
     letters, digits and non-ASCII characters, A-Z in lower case.  A null or
     empty text has no words; repeated rows are scanned each; other columns are
     not read.
