@@ -32,8 +32,22 @@ def whole_weights(embeddings: DataFrame, scale: int = 256, id_column: str = "vec
             .select(F.col(id_column).alias("vec_id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("weights")))
 
 
+def once(rows: pa.Table) -> pa.Table:
+    """One row of each vec_id: that with the smallest weights, compared as lists."""
+    ids = rows["vec_id"].to_numpy()
+    order = np.argsort(ids, kind="stable")
+    starts = np.flatnonzero(np.diff(ids[order], prepend=ids[order[:1]] - 1))
+    if len(starts) == len(ids):
+        return rows
+    weights = rows["weights"]
+    copies = np.split(order, starts[1:])
+    return rows.take(pa.array([int(c[0]) if len(c) == 1 else min(c.tolist(), key=lambda i: weights[i].as_py()) for c in copies]))
+
+
 def best_of_group(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """The ``k`` best candidates of one group for each query of one block."""
+    # Rows that repeat an id are dealt to the same group and block.
+    queries, candidates = once(queries), once(candidates)
     ids = candidates["vec_id"].to_numpy()
     lengths = candidates["weights"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
     row = np.repeat(np.arange(len(ids)), lengths)
@@ -65,8 +79,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables hold vec_id and weights (arrays of whole numbers; a missing
     component counts as 0).  Ties go to the smaller vec_id.  A query is no
-    candidate of its own; with fewer than ``k`` others, all are returned.  An
-    empty table on either side gives no rows.
+    candidate of its own; with fewer than ``k`` others, all are returned.  Rows
+    that repeat a vec_id count once, by the smallest of their weights.  An empty
+    table on either side gives no rows.
     """
     groups = -(-max(1, candidates.count()) // CANDIDATES)
     blocks = -(-max(1, queries.count()) // QUERIES)

@@ -30,3 +30,11 @@ def test_search_against_full_ranking(spark, monkeypatch):
     assert top_k(queries.limit(0), vectors).count() == 0
     few = vectors.where("vec_id < 3")
     assert top_k(few, few).count() == 6
+
+
+def test_repeated_ids_count_once(spark):
+    rows = [(i, [i % 7, i]) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    repeated = table.union(table.where("vec_id % 3 = 0")).union(spark.createDataFrame([(6, [90, 90]), (39, [90, 90])], table.schema))
+    want = sorted(top_k(table.where("vec_id < 10"), table).collect())
+    assert sorted(top_k(repeated.where("vec_id < 10"), repeated).collect()) == want and len(want) == 50
