@@ -26,6 +26,7 @@ from stridelake.llm.components import connected_components
 
 SHARD = 16_384    # distinct fingerprints of a shard, about
 SAMPLE = 65_536   # fingerprints, at most, from which the dealing tree is built
+SHARE = 1 / 16    # and the largest share of all fingerprints
 LEAF = 256        # points compared with one another
 
 
@@ -137,7 +138,7 @@ def near_links(points: DataFrame, bits: int) -> DataFrame:
     """
     count = points.count()
     depth = max(0, (count // SHARD).bit_length())
-    fraction = min(1.0, SAMPLE / max(1, count))
+    fraction = min(SHARE, SAMPLE / max(1, count))
     sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(fraction * (1 << 20)) + 1).limit(2 * SAMPLE)
     tree = plant(np.array([r.fingerprint for r in sample.select("fingerprint").collect()], np.int64).view(np.uint64), min(depth, 12)) if depth else 1
 

@@ -60,6 +60,16 @@ def test_every_link_is_found(spark, monkeypatch):
     assert {tuple(r) for r in links.collect()} == {(i, low[i]) for i in in_group}
 
 
+def test_shards_are_planned_from_a_small_sample(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SHARD", 100)
+    sizes, plant = [], nd.plant
+    monkeypatch.setattr(nd, "plant", lambda points, depth, *at: sizes.append(len(points)) or plant(points, depth, *at))
+    rnd = random.Random(5)
+    table = spark.createDataFrame([(rnd.getrandbits(63), i) for i in range(3000)], "fingerprint long, node long")
+    nd.near_links(table, 2)
+    assert 50 < sizes[0] < 400
+
+
 def test_long_chain(spark):
     links = spark.range(1, 600).select(F.col("id").alias("u"), (F.col("id") - 1).alias("v"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(600)}
