@@ -26,6 +26,8 @@ from stridelake.llm.common import documents, map_texts, vocabulary, worker_state
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.iinfo(np.int32).max  # the key of a leaf without a mergeable pair
 LONG = 128                     # bytes from which a piece is merged on its own
+ROWS = 1 << 18                 # bytes of the pieces merged side by side, which bounds the arrays' memory
+SLICE_CHARS = 1_000_000        # characters of the texts worked on at once
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,8 +64,10 @@ class PairMerger:
             elif piece:
                 groups[1 << (len(piece) - 1).bit_length()].append(i)
         for size, members in groups.items():
-            for i, ids in zip(members, self.merge_rows([pieces[i] for i in members], size), strict=True):
-                out[i] = ids
+            for at in range(0, len(members), ROWS // size):
+                part = members[at:at + ROWS // size]
+                for i, ids in zip(part, self.merge_rows([pieces[i] for i in part], size), strict=True):
+                    out[i] = ids
         return out
 
     def merge_rows(self, pieces: list[bytes], size: int) -> Iterator[bytes]:
@@ -170,18 +174,24 @@ class PieceEncoder:
         return [b"".join(map(ids.__getitem__, p)) for p in pieces]
 
 
+def encode_texts(texts: list[str], rank_path: str) -> list[bytes]:
+    memo = worker_state(("byte_bpe", rank_path), lambda: ChunkMemo(PieceEncoder(read_ranks(rank_path))))
+    return memo.encode(texts)
+
+
+def decode_ids(encoded: list[bytes], rank_path: str) -> list[bytes]:
+    tokens = worker_state(("byte_bpe_tokens", rank_path),
+                          lambda: {rank: token for token, rank in read_ranks(rank_path).items()})
+    return [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in encoded]
+
+
 def encode(docs: DataFrame, rank_path: str) -> DataFrame:
     """Per document: doc_id and ids, the token ids as little-endian unsigned 32-bit integers.
 
     Strings of special tokens are ordinary text.  A null or empty text has no
     ids.  Repeated rows are encoded each; other columns are not read.
     """
-    def work(texts: list[str]) -> tuple:
-        memo = worker_state(("byte_bpe", rank_path),
-                            lambda: ChunkMemo(PieceEncoder(read_ranks(rank_path))))
-        return (memo.encode(texts),)
-
-    return map_texts(docs, "ids binary", work)
+    return map_texts(docs, "ids binary", lambda texts: (encode_texts(texts, rank_path),), slice_chars=SLICE_CHARS)
 
 
 def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
@@ -189,20 +199,24 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     schema = "doc_id bigint, ids binary, bytes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = worker_state(("byte_bpe_tokens", rank_path),
-                              lambda: {rank: token for token, rank in read_ranks(rank_path).items()})
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                     for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=["doc_id", "ids", "bytes"])
+            texts = decode_ids(batch.column(1).to_pylist(), rank_path)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, schema)
 
 
+def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker a task: doc_id, ids and bytes."""
+    def work(texts: list[str]) -> tuple:
+        ids = encode_texts(texts, rank_path)
+        return ids, decode_ids(ids, rank_path)
+
+    return map_texts(docs, "ids binary, bytes binary", work, slice_chars=SLICE_CHARS)
+
+
 def document_bpe_round_trip(spark: SparkSession, root: str, rank_path: str | None = None) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and the decoded bytes."""
-    rank_path = rank_path or vocabulary("byte_bpe_50k.tiktoken")
-    return decode(encode(documents(spark, root), rank_path), rank_path).select(
+    return round_trip(documents(spark, root), rank_path or vocabulary("byte_bpe_50k.tiktoken")).select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))

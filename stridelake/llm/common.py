@@ -48,11 +48,11 @@ def worker_state(key: tuple, build: Callable[[], object]) -> object:
     return vars(kept)[key]
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive runs of texts, each of about SLICE_CHARS characters (or one longer text)."""
+def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """Consecutive runs of texts, each of about ``chars`` characters (or one longer text)."""
     run, size = [], 0
     for text in texts:
-        if run and size + len(text) > SLICE_CHARS:
+        if run and size + len(text) > chars:
             yield run
             run, size = [], 0
         run.append(text)
@@ -62,10 +62,10 @@ def slices(texts: list[str]) -> Iterator[list[str]]:
 
 
 def map_texts(docs: DataFrame, columns: str, work: Callable[[list[str]], Sequence[Sequence]],
-              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+              id_column: str = "doc_id", text_column: str = "text", slice_chars: int = SLICE_CHARS) -> DataFrame:
     """``id_column`` and new ``columns`` (a DDL string) that ``work`` computes from lists of texts.
 
-    A null text counts as empty.  Other columns are not read.
+    Each list has about ``slice_chars`` characters (or is one longer text).  A null text counts as empty.  Other columns are not read.
     """
     schema = StructType([docs.schema[id_column], *StructType.fromDDL(columns)])
     types_ = to_arrow_schema(schema)
@@ -73,7 +73,7 @@ def map_texts(docs: DataFrame, columns: str, work: Callable[[list[str]], Sequenc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1).to_pylist(), slice_chars):
                 ids = batch.column(0).slice(at, len(texts)).cast(types_.types[0])
                 at += len(texts)
                 made = [pa.array(c, t) for c, t in zip(work(texts), types_.types[1:], strict=True)]
