@@ -10,6 +10,7 @@ merged side by side as rows of an array; long pieces one at a time.
 from __future__ import annotations
 
 import base64
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -149,15 +150,21 @@ class PairMerger:
 
 
 MATCHES = regex.compile(PATTERN).findall
+MARKS = "".join(set(string.punctuation) - {"'"})
 
 
 def split(chunk: str) -> list[str]:
-    """The pattern's matches; plain words, with or without a mark behind, need no search."""
+    """The pattern's matches; words, with or without marks behind, and lines of them need no search."""
     word = chunk[1:] if chunk[:1] == " " else chunk
     if word.isalpha():
         return [chunk]
-    if word[-1:] in (".", ",") and word[:-1].isalpha():
-        return [chunk[:-1], chunk[-1]]
+    letters = word.rstrip(MARKS)
+    if letters.isalpha():
+        end = len(letters) - len(word)
+        return [chunk[:end], chunk[end:]]
+    lines = chunk.split("\n")
+    if len(lines) == 2 and all(lines) and not lines[0][-1].isspace() and not lines[1][0].isspace():
+        return [*split(lines[0]), "\n", *split(lines[1])]
     return MATCHES(chunk)
 
 

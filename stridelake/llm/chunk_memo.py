@@ -10,17 +10,21 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# A space behind another white-space character, where no chunk begins.
-INNER = [chr(c) + " " for c in range(sys.maxunicode) if chr(c).isspace()]
+WHITE = [chr(c) for c in range(sys.maxunicode) if chr(c).isspace()]
 CUT = re.compile(r"(?<=\S) ")
 FIRST = "^ "  # begins no other chunk: inside a chunk no space follows a visible character
 
 
+def has_inner_space(text: str) -> bool:
+    """Whether a space stands behind another white-space character, where no chunk begins."""
+    return any(white + " " in text for white in WHITE if white in text)
+
+
 class ChunkMemo(dict):
     """Maps chunks to their ids (little-endian unsigned 32-bit, as bytes).
 
@@ -35,23 +39,37 @@ class ChunkMemo(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts."""
-        cut = []
-        for text in texts:
-            parts = CUT.split(text) if any(map(text.__contains__, INNER)) else text.split(" ")
-            parts[0] = FIRST + parts[0]
-            cut.append(parts)
         if len(self) > self.limit:
             self.clear()
+        out = [b""] * len(texts)
+        spaced = np.fromiter(map(has_inner_space, texts), bool, len(texts))
+        for inner in (False, True):
+            chosen = np.flatnonzero(spaced == inner).tolist()
+            some = [texts[i] for i in chosen]
+            cut = (pa.array(map(CUT.split, some), pa.large_list(pa.string())) if inner
+                   else pc.split_pattern(pa.array(some, pa.string()), " "))
+            for i, ids in zip(chosen, self.encode_chunk_lists(cut), strict=True):
+                out[i] = ids
+        return out
+
+    def encode_chunk_lists(self, cut: pa.ListArray) -> list[bytes]:
+        """The ids of texts given as lists of chunks."""
+        if not len(cut):
+            return []
         # Number the distinct chunks, look each up once and lay their ids out in the order of the texts.
-        places = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+        starts = cut.offsets.to_numpy()
+        places = cut.values.dictionary_encode()
         distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        firsts = [FIRST + chunk for chunk in cut.values.take(pa.array(starts[:-1])).to_pylist()]
+        indices = places.indices.to_numpy().copy()
+        indices[starts[:-1]] = np.arange(len(distinct), len(distinct) + len(firsts))
+        distinct += firsts
         found = list(map(self.get, distinct))
         new = [i for i, ids in enumerate(found) if ids is None]
         chunks = [distinct[i] for i in new]
         encoded = self.encode_chunks([c[2:] if c.startswith(FIRST) else " " + c for c in chunks])
         for i, chunk, ids in zip(new, chunks, encoded, strict=True):
             found[i] = self[chunk] = ids
-        laid = pa.array(found, pa.large_binary()).take(places.indices)
-        _, offsets, ids = laid.buffers()
-        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, cut)])].tolist()
+        _, offsets, ids = pa.array(found, pa.large_binary()).take(pa.array(indices)).buffers()
+        ends = np.frombuffer(offsets, np.int64)[starts].tolist()
         return [ids[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
