@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import analytics, cleaning, landing, marts, model, profiling, quality, races
+from stridelake.operators import analytics, cleaning, difficulty, forecast, landing, marts, model, profiling, quality, races, related
 from stridelake.plans.layers import Layers
 
 
@@ -329,6 +329,21 @@ def returning_runners(spark: SparkSession, root: str) -> DataFrame:
     return races.returning_runners(Layers(spark, root).silver)
 
 
+def race_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """How slow each distance race is for the same runners, for comparing results across races."""
+    return difficulty.race_difficulty(Layers(spark, root).silver)
+
+
+def related_races(spark: SparkSession, root: str) -> DataFrame:
+    """For each race series the ten others that share most of its runners, for cross-promotion."""
+    return related.related_races(Layers(spark, root, share_silver=True).silver)
+
+
+def finish_time_forecast(spark: SparkSession, root: str, year: int = forecast.DEFAULT_YEAR) -> DataFrame:
+    """Finishing times of distance races from a year on, forecast from earlier results, for start waves and cut-offs."""
+    return forecast.finish_time_forecast(Layers(spark, root, share_silver=True).silver, year)
+
+
 # --- landing-folder monitoring ------------------------------------------------
 
 def snake_case_columns(spark: SparkSession, root: str) -> DataFrame:
