@@ -60,11 +60,13 @@ class Warehouse:
     """Folder layout of the layers under one root (a shared, durable folder).
 
     ``schema_prefix`` goes before the catalog's layer schemas, so that several
-    warehouses can share a catalog.
+    warehouses can share a catalog.  ``erasures`` is the folder of the list of erased athletes, by
+    default under the root; a warehouse that is built anew from the landing folder must be given the old one.
     """
 
     root: str
     schema_prefix: str = ""
+    erasures: str = ""
 
     def table(self, name: str) -> str:
         layer = dict((n, s) for s, n in (*TABLES, QUARANTINE, REJECTS))[name]
@@ -73,12 +75,15 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         return os.path.join(self.root, "_checkpoints", stream)
 
+    def erased_athletes(self) -> str:
+        return self.erasures or os.path.join(self.root, "_erased_athletes")
+
     def work(self, name: str) -> str:
         """A working table of the refresh, replaced each run and not published."""
         return os.path.join(self.root, "_work", name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -110,9 +115,10 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
             arrivals: DataFrame | None = None, host: str = marts.DEFAULT_HOST) -> DataFrame:
     """Run one refresh and return (table_name, rows) for every written table."""
     w = warehouse
+    erased = spark.read.parquet(w.erased_athletes()) if path_exists(spark, w.erased_athletes()) else None
     _run(start_bronze_stream(spark, landing_dir, w.table("bronze_results"), w.table("bronze_malformed_lines"),
-                             w.checkpoint("bronze"), arrivals=arrivals))
-    if not _exists(spark, w.table("bronze_results")):
+                             w.checkpoint("bronze"), arrivals=arrivals, erased=erased))
+    if not path_exists(spark, w.table("bronze_results")):
         start_empty_bronze(spark, w.table("bronze_results"), w.table("bronze_malformed_lines"))
     _replace(country_source.read_countries_csv(spark, countries_csv), w.table("bronze_countries"))
 
@@ -154,7 +160,7 @@ def table_sizes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     for _, name in TABLES:
         path = warehouse.table(name)
         part = (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                if _exists(spark, path) else spark.range(1).select(F.lit(0).cast("bigint").alias("rows")))
+                if path_exists(spark, path) else spark.range(1).select(F.lit(0).cast("bigint").alias("rows")))
         part = part.select(F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
