@@ -12,10 +12,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from stridelake.llm.common import map_texts
+from stridelake.llm.common import map_texts, store
+
+MOST_BYTES = 256 << 20  # of training features that the driver takes
 
 
 class WordCodes(dict):
@@ -94,6 +96,20 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], l1: floa
     return SparseModel(known[used], final[:-1][used], float(final[-1]))
 
 
+def collect_features(rows: DataFrame, most_bytes: int = MOST_BYTES) -> list[Row]:
+    """Training rows (doc_id, label and binary columns), in order of doc_id, with at most ``most_bytes`` in all.
+
+    Beyond that, documents are left out by the hash of their id.
+    """
+    stored = store(rows, "training-features")
+    size = sum((F.coalesce(F.length(f.name), F.lit(0)) for f in rows.schema if f.dataType.typeName() == "binary"), F.lit(0))
+    # A row a document of the sample, whose size is bounded.
+    sizes = stored.groupBy("doc_id").agg(F.sum(size).alias("size"))
+    total = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    kept = sizes.withColumn("total", total).where(F.col("total") <= most_bytes)
+    return sorted(stored.join(kept, "doc_id", "left_semi").collect(), key=lambda row: [(v is not None, v) for v in row])
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """Whether a document is kept out of training: a fifth of them, by checksum of the id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0

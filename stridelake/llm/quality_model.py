@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.llm.common import documents, map_texts, worker_state
-from stridelake.llm.hashed_model import SparseModel, WordCodes, labelled_sample, scored, train
+from stridelake.llm.hashed_model import SparseModel, WordCodes, collect_features, labelled_sample, scored, train
 from stridelake.sources.tables import read_table
 
 TRAINING_ROWS = 4000
@@ -23,21 +23,28 @@ def tokens(word: str) -> list[str]:
     return found if len(word) < 2 or not word.isupper() else [*found, "<capitals>"]
 
 
-def features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct tokens and pairs of neighbours with their counts, scaled to unit length."""
+def counts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct tokens and pairs of neighbours with their counts."""
     left, right = codes[:-1], codes[1:]
     pairs = np.where(left == right, AGAIN, left * np.uint32(0x9E3779B1) ^ right + np.uint32(0x7F4A7C15))
-    found, counts = np.unique(np.concatenate([codes, pairs]), return_counts=True)
-    return found, counts / max(1.0, float(np.sqrt(np.sum(counts ** 2))))
+    return np.unique(np.concatenate([codes, pairs]), return_counts=True)
+
+
+def scaled(found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features with their counts scaled to unit length."""
+    return found, n / max(1.0, float(np.sqrt(np.sum(n.astype(np.int64) ** 2))))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SparseModel:
     """Learn ``labels.quality`` from at most ``rows`` labelled documents outside the held-out fifth."""
-    sample = labelled_sample(docs, labels, "quality", rows)
-    codes = map_texts(sample.selectExpr("struct(doc_id, label) AS doc_id", "text"), "codes binary",
-                      lambda texts: ([WordCodes(tokens).of(t).tobytes() for t in texts],))
-    found = sorted((r.doc_id.doc_id, r.doc_id.label, bytes(r.codes)) for r in codes.collect())
-    return train([features(np.frombuffer(c, "<u4")) for _, _, c in found], [label for _, label, _ in found], l1=0.05)
+    def work(texts: list[str]) -> tuple:
+        counted = [counts(WordCodes(tokens).of(text)) for text in texts]
+        return [found.tobytes() for found, _ in counted], [n.astype("<u4").tobytes() for _, n in counted]
+
+    sample = labelled_sample(docs, labels, "quality", rows).selectExpr("struct(doc_id, label) AS doc_id", "text")
+    found = collect_features(map_texts(sample, "features binary, counts binary", work).select("doc_id.*", "features", "counts"))
+    return train([scaled(np.frombuffer(r.features, "<u4"), np.frombuffer(r.counts, "<u4")) for r in found],
+                 [r.label for r in found], l1=0.05)
 
 
 def quality_scores(docs: DataFrame, model: SparseModel) -> DataFrame:
@@ -48,7 +55,7 @@ def quality_scores(docs: DataFrame, model: SparseModel) -> DataFrame:
     """
     def score(texts: list[str]) -> list[float]:
         codes = worker_state(("quality_words",), lambda: WordCodes(tokens))
-        return [model.score(*features(codes.of(t))) for t in texts]
+        return [model.score(*scaled(*counts(codes.of(t)))) for t in texts]
 
     return scored(docs, score, KEEP_FROM)
 

@@ -11,6 +11,7 @@ the words still open.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from itertools import cycle
 
 import pandas as pd
@@ -41,6 +42,40 @@ def targets(sizes: dict[str | None, int], weights: dict[str | None, float], copi
     return target
 
 
+def linked_patterns(members: dict[str, list]) -> list[list[str]]:
+    """Groups of patterns that share sources, directly or through others."""
+    holders = defaultdict(list)
+    for pattern, own in members.items():
+        for source in own:
+            holders[source].append(pattern)
+    groups, seen = [], set()
+    for first in members:
+        if first in seen:
+            continue
+        seen.add(first)
+        group = [first]
+        for pattern in group:
+            for source in members[pattern]:
+                # Each source's patterns are looked at once.
+                new = [p for p in holders.pop(source, []) if p not in seen]
+                seen.update(new)
+                group += new
+        groups.append(group)
+    return groups
+
+
+def plan_words(capacity: dict[str, int], members: dict[str, list], quotas: dict[str | None, int], copies: int = COPIES) -> dict[str, int]:
+    """Words to take of each pattern.  Sources that overlap no other need no flow, only their quota."""
+    taken = {}
+    for group in linked_patterns(members):
+        sources = {s for p in group for s in members[p]}
+        if len(group) == len(sources) == 1:
+            taken[group[0]] = min(quotas[sources.pop()], copies * capacity[group[0]])
+        else:
+            taken |= flow({p: capacity[p] for p in group}, {p: members[p] for p in group}, {s: quotas[s] for s in quotas if s in sources}, copies)
+    return taken
+
+
 def flow(capacity: dict[str, int], members: dict[str, list], quotas: dict[str | None, int], copies: int = COPIES) -> dict[str, int]:
     """Words to take of each pattern, meeting the quotas at the least cost of repetition.
 
@@ -127,12 +162,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
 
     capacity = {r.pattern: r.size for r in sorted(found)}
     sources = {p: json.loads(p) for p in capacity}
-    names = sorted({s for own in sources.values() for s in own}, key=code_point_order)
-    sizes = {s: sum(capacity[p] for p in capacity if s in sources[p]) for s in names}
+    sizes = dict.fromkeys(sorted({s for own in sources.values() for s in own}, key=code_point_order), 0)
+    for pattern, own in sources.items():
+        for source in own:
+            sizes[source] += capacity[pattern]
     # Documents of several sources count once in what is shared out.
-    target = targets(sizes, dict(zip(names, cycle(weights))), copies)
+    target = targets(sizes, dict(zip(sizes, cycle(weights))), copies)
     scale = sum(capacity.values()) / max(1, sum(sizes.values()))
-    taken = flow(capacity, sources, {s: round(t * scale) for s, t in target.items()}, copies)
+    taken = plan_words(capacity, sources, {s: round(t * scale) for s, t in target.items()}, copies)
     buckets = {r.pattern: -(-r.rows // BUCKET_ROWS) for r in found}
     plan = docs.sparkSession.createDataFrame(
         [(p, taken[p] // max(1, capacity[p]), buckets[p],

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.llm.common import documents, map_texts, worker_state
-from stridelake.llm.hashed_model import SparseModel, WordCodes, labelled_sample, scored, train
+from stridelake.llm.hashed_model import SparseModel, WordCodes, collect_features, labelled_sample, scored, train
 from stridelake.sources.tables import read_table
 
 TRAINING_ROWS = 6000
@@ -52,15 +52,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     """Learn ``labels.toxic`` from at most ``rows`` labelled documents outside the held-out fifth."""
     def work(texts: list[str]) -> tuple:
         codes = WordCodes(tokens)
-        own = [codes.of(t).tobytes() for t in texts]
-        other = [codes.of(swapped(t)).tobytes() for t in texts]
-        return own, [b if a != b else None for a, b in zip(own, other)]
+        own, other = ([codes.of(t) for t in variant] for variant in (texts, map(swapped, texts)))
+        return ([np.unique(a).tobytes() for a in own],
+                [None if np.array_equal(a, b) else np.unique(b).tobytes() for a, b in zip(own, other)])
 
     sample = labelled_sample(docs, labels, "toxic", rows).selectExpr("struct(doc_id, label) AS doc_id", "text")
-    found = sorted(((r.doc_id.doc_id, r.doc_id.label, bytes(r.own), r.other and bytes(r.other))
-                    for r in map_texts(sample, "own binary, other binary", work).collect()), key=lambda r: r[:3])
-    return train([features(np.frombuffer(own, "<u4")) for _, _, own, _ in found], [label for _, label, _, _ in found],
-                 twins=[features(np.frombuffer(other, "<u4")) if other else None for *_, other in found],
+    found = collect_features(map_texts(sample, "own binary, other binary", work).select("doc_id.*", "own", "other"))
+    return train([features(np.frombuffer(r.own, "<u4")) for r in found], [r.label for r in found],
+                 twins=[None if r.other is None else features(np.frombuffer(r.other, "<u4")) for r in found],
                  twin_weight=twin_weight, l1=5.0, l2=0.0, alpha=2.0, epochs=10)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from stridelake.llm.hashed_model import held_out
+from stridelake.llm.hashed_model import collect_features, held_out
 from stridelake.llm.quality_model import fit_quality, quality_scores
 from stridelake.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -50,3 +50,11 @@ def test_neutral_mentions_of_groups_are_not_toxic(spark):
 
     plain, fair = scores(0.0), scores(1.0)
     assert plain[0] > 0.5 > fair[0] and fair[1] > 0.5 and fair[2] < 0.5
+
+
+def test_training_features_are_bounded(spark):
+    rows = spark.createDataFrame([(i, 1, bytes(100)) for i in range(50)] + [(3, 1, bytes(100)), (None, 0, None)],
+                                 "doc_id long, label int, features binary")
+    assert len(collect_features(rows)) == 51  # a row without an id joins nothing
+    some = collect_features(rows, 2000)
+    assert 15 <= len(some) <= 20 and some == collect_features(rows.repartition(7), 2000)
