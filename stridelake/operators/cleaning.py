@@ -114,8 +114,8 @@ def keyed_valid_rows(rows: DataFrame) -> DataFrame:
 
 def first_landed(rows: DataFrame, key: tuple[str, ...] = RESULT_KEY,
                  order: tuple[str, ...] = ("arrived_at", "file_name", "line_no"),
-                 keep_copies: bool = False) -> DataFrame:
-    """One row per key (NULLs equal): the first in landing order, NULL arrival last.
+                 keep_copies: bool = False, last: bool = False) -> DataFrame:
+    """One row per key (NULLs equal): the first (or ``last``) in landing order, NULL arrival last.
 
     Implemented as ``min(struct(order..., payload...))`` per key, which Spark
     runs as a partial aggregate before the shuffle and a final one after it.
@@ -125,7 +125,7 @@ def first_landed(rows: DataFrame, key: tuple[str, ...] = RESULT_KEY,
     order_names = [f"_o{i}" for i in range(len(ordering))]
     packed = F.struct(*[o.alias(n) for o, n in zip(ordering, order_names)],
                       *[F.col(c) for c in order], *[F.col(c) for c in payload])
-    aggs = [F.min(packed).alias("_first")]
+    aggs = [(F.max if last else F.min)(packed).alias("_first")]
     if keep_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     out = rows.groupBy(*key).agg(*aggs)
@@ -151,14 +151,15 @@ def standardize_countries(rows: DataFrame, column: str = "athlete_country") -> D
                 .drop("_norm_country", column))
 
 
-def silver_results(rows: DataFrame, files: DataFrame | None, extra: tuple[str, ...] = ()) -> DataFrame:
+def silver_results(rows: DataFrame, files: DataFrame | None, extra: tuple[str, ...] = (), last: bool = False) -> DataFrame:
     """Raw result rows plus the file list to the silver results table (batch).
 
     ``rows`` needs file_name, line_no, the 13 raw value columns and bib, and
-    brings the ``extra`` columns that are to be kept beside silver's own.
+    brings the ``extra`` columns that are to be kept beside silver's own.  With ``last``
+    the last landed copy of a result is kept instead of the first.
     """
     keyed = keyed_valid_rows(with_arrival(rows, files))
-    deduped = first_landed(keyed.drop("athlete_club"))
+    deduped = first_landed(keyed.drop("athlete_club"), last=last)
     return standardize_countries(cast_and_filter_years(deduped)).select(*SILVER_COLUMNS, *extra)
 
 
@@ -180,9 +181,9 @@ def dedup_results(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     return first_landed(keyed).select(*DEDUP_COLUMNS)
 
 
-def finish_silver(deduped: DataFrame) -> DataFrame:
+def finish_silver(deduped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Steps 4 and 5 on rows that are already deduplicated (used by the stream)."""
-    return standardize_countries(cast_and_filter_years(deduped)).select(*SILVER_COLUMNS)
+    return standardize_countries(cast_and_filter_years(deduped)).select(*SILVER_COLUMNS, *extra)
 
 
 def quarantine_invalid_rows(rows: DataFrame) -> DataFrame:

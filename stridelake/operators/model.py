@@ -101,14 +101,15 @@ def dim_events(silver: DataFrame) -> DataFrame:
     return first_row_per_key(silver.select(*EVENT_COLUMNS).distinct(), "event_id", ordering, EVENT_COLUMNS)
 
 
-def dim_athlete(silver: DataFrame) -> DataFrame:
+def dim_athlete(silver: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per athlete, from the latest race; ties by the other athlete
-    columns ascending (NULLs last).  Anonymous results form one NULL-keyed row."""
+    columns ascending (NULLs last).  Anonymous results form one NULL-keyed row.
+    ``extra`` columns are kept beside the dimension's own."""
     year = F.col("year_of_event")
     ordering = [year.isNull(), -year.cast("bigint")]
     for c in ATHLETE_COLUMNS[1:]:
         ordering += nulls_last(F.col(c))
-    return first_row_per_key(silver, "athlete_id", ordering, ATHLETE_COLUMNS)
+    return first_row_per_key(silver, "athlete_id", ordering, (*ATHLETE_COLUMNS, *extra))
 
 
 def dim_country(countries: DataFrame) -> DataFrame:

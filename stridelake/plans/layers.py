@@ -12,6 +12,7 @@ layer, each with only the columns it needs.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +54,17 @@ class Layers:
             return silver
         return self.stored(silver)
 
-    def stored(self, silver: DataFrame) -> DataFrame:
-        """``silver`` written once into the shared folder and read from there."""
-        path = run_folder(self.spark, "silver")
-        silver.write.parquet(path)
-        return self.spark.read.schema(silver.schema).parquet(path)
+    def stored(self, table: DataFrame, name: str = "silver") -> DataFrame:
+        """``table`` written once into the shared folder and read from there."""
+        path = run_folder(self.spark, name)
+        table.write.parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+    def silver_around(self, since: dt.datetime) -> tuple[DataFrame, DataFrame]:
+        """Silver as the files that arrived before ``since`` give it, and the rows that later files add."""
+        silver = self.stored(cleaning.silver_results(self.rows, self.files, extra=("arrived_at",)))
+        early = F.coalesce(F.col("arrived_at") < F.lit(since), F.lit(False))
+        return silver.where(early).drop("arrived_at"), silver.where(~early).drop("arrived_at")
 
     def silver_with_raw(self, *columns: str) -> DataFrame:
         """Silver with the ``raw_performance`` as landed and other raw ``columns`` of each kept row."""

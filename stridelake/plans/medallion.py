@@ -9,12 +9,14 @@ One run, in dependency order:
    loaded before (streaming state), appended; rows the cleaning rejects are
    appended to ``silver.silver_rejected_rows`` with their reason;
 4. fact    -- new silver rows keyed, appended;
-5. the four dimensions and the six marts -- recomputed and replaced.
+5. the dimensions and marts -- recomputed beside the current ones and then
+   published with the fact as one release (see ``releases``).
 
 Appended layers are incremental and exactly-once through their stream
 checkpoints, so a run with no new file changes none of them.  Each table
 lives in a folder of its layer schema under the warehouse root and is
-registered as ``<layer>.<name>`` in the session catalog.
+registered as ``<layer>.<name>`` in the session catalog.  Catalog tables switch
+one after another, each without a gap; ``Warehouse.releases`` reads all gold tables of one release.
 """
 
 from __future__ import annotations
@@ -25,10 +27,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.operators import marts, model
+from stridelake.operators import cleaning, marts, model, races
+from stridelake.plans.releases import FACT, GoldReleases, Release
 from stridelake.sources import countries as country_source
 from stridelake.streaming.bronze import start_bronze_stream, start_empty_bronze
-from stridelake.streaming.silver import start_fact_stream, start_rejects_stream, start_silver_stream
+from stridelake.streaming.silver import start_fact_stream, start_rejects_stream, start_silver_stream, stored_results
 
 # Every table the refresh writes, with its layer and what it holds, in dependency order.
 DESCRIPTIONS = {
@@ -48,6 +51,8 @@ DESCRIPTIONS = {
     ("gold", "mart_events_calendar"): "Events with results and the calendar of their first day.",
     ("bronze", "bronze_malformed_lines"): "Landed lines that do not fit their file's header.",
     ("silver", "silver_rejected_rows"): "Result rows that the cleaning rejects, with the reason.",
+    ("gold", "dim_races"): "One row per race, also where races share an event key, with its dates as written.",
+    ("gold", "athlete_country_history"): "The periods in which each athlete raced under one country.",
 }
 TABLES = tuple(DESCRIPTIONS)[:14]
 
@@ -69,9 +74,13 @@ class Warehouse:
     erasures: str = ""
 
     def table(self, name: str) -> str:
-        layer = dict((n, s) for s, n in (*TABLES, QUARANTINE, REJECTS))[name]
+        """Folder of a bronze or silver table or of the fact; ``releases`` reads the other gold tables."""
+        layer = {n: s for s, n in DESCRIPTIONS if s != "gold" or n == FACT}[name]
         return os.path.join(self.root, layer, name)
 
+    def releases(self, spark: SparkSession) -> GoldReleases:
+        return GoldReleases(spark, os.path.join(self.root, "gold"))
+
     def checkpoint(self, stream: str) -> str:
         return os.path.join(self.root, "_checkpoints", stream)
 
@@ -90,17 +99,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _register(spark: SparkSession, warehouse: Warehouse, layer: str, name: str) -> None:
+def _register(spark: SparkSession, warehouse: Warehouse, layer: str, name: str, release: Release) -> None:
     """Add the table to the catalog if it is new there, else let readers see its new files."""
     table = f"{warehouse.schema_prefix}{layer}.{name}"
+    released = layer == "gold" and name != FACT
+    path = warehouse.releases(spark).table_dir(release.slot, name) if released else warehouse.table(name)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {warehouse.schema_prefix}{layer}")
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=warehouse.table(name), source="parquet", description=DESCRIPTIONS[layer, name])
+        spark.catalog.createTable(table, path=path, source="parquet", description=DESCRIPTIONS[layer, name])
+    elif released:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     if "batch" in spark.table(table).columns:
         spark.catalog.recoverPartitions(table)
+        if name == FACT:
+            for batch in warehouse.releases(spark).fact_batches():
+                if batch > release.last_batch:
+                    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (batch={batch})")
     spark.catalog.refreshTable(table)
 
 
+def restore_previous_release(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Put all gold tables back to the release before the current one; (table_name, rows) afterwards.
+
+    Bronze and silver stay, so the next refresh publishes their rows again.
+    """
+    release = warehouse.releases(spark).restore_previous()
+    for layer, name in DESCRIPTIONS:
+        if layer == "gold":
+            _register(spark, warehouse, layer, name, release)
+    return table_sizes(spark, warehouse)
+
+
 def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -112,8 +141,11 @@ def _run(query) -> None:
 
 
 def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse: Warehouse,
-            arrivals: DataFrame | None = None, host: str = marts.DEFAULT_HOST) -> DataFrame:
-    """Run one refresh and return (table_name, rows) for every written table."""
+            arrivals: DataFrame | None = None, host: str = marts.DEFAULT_HOST, first_release: bool = False) -> DataFrame:
+    """Run one refresh and return (table_name, rows) for every written table.
+
+    With ``first_release`` no earlier release can be put back afterwards.
+    """
     w = warehouse
     erased = spark.read.parquet(w.erased_athletes()) if path_exists(spark, w.erased_athletes()) else None
     _run(start_bronze_stream(spark, landing_dir, w.table("bronze_results"), w.table("bronze_malformed_lines"),
@@ -127,40 +159,50 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
                               w.checkpoint("silver_rejected_rows")))
     _run(start_fact_stream(spark, w.table("silver_results"), w.table("fct_results"), w.checkpoint("fct")))
 
+    releases = w.releases(spark)
+    slot = releases.free_slot()
+    last_batch = releases.fact_batches()[-1]
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = releases.table_dir(slot, name)
+        _replace(df, path)
+        return spark.read.parquet(path)
+
     silver = spark.read.parquet(w.table("silver_results"))
-    _replace(model.dim_events(silver), w.table("dim_events"))
-    _replace(model.dim_athlete(silver), w.table("dim_athlete"))
-    _replace(model.dim_country(spark.read.parquet(w.table("bronze_countries"))), w.table("dim_country"))
-    _replace(model.dim_date(spark), w.table("dim_date"))
+    events = write("dim_events", model.dim_events(silver))
+    athletes = write("dim_athlete", model.dim_athlete(silver))
+    country_dim = write("dim_country", model.dim_country(spark.read.parquet(w.table("bronze_countries"))))
+    dates = write("dim_date", model.dim_date(spark))
+    write("athlete_country_history", races.athlete_country_history(silver))
+    # Silver does not keep the dates as written; the stored results do.
+    landed = spark.read.parquet(stored_results(w.checkpoint("silver")))
+    write("dim_races", races.dim_races(cleaning.finish_silver(landed, extra=("event_dates",))))
 
     fact = spark.read.parquet(w.table("fct_results"))
-    events = spark.read.parquet(w.table("dim_events"))
-    athletes = spark.read.parquet(w.table("dim_athlete"))
-    country_dim = spark.read.parquet(w.table("dim_country"))
-    dates = spark.read.parquet(w.table("dim_date"))
     # The five star-based marts read one stored copy of the joined star, so
     # the fact is shuffled through the dimension joins once per refresh.
     _replace(model.star_join(fact, events, athletes, country_dim), w.work("star"))
     star = spark.read.parquet(w.work("star"))
-    _replace(marts.mart_distance_races(star), w.table("mart_distance_races"))
-    _replace(marts.mart_timed_races(star), w.table("mart_timed_races"))
-    _replace(marts.mart_host_races(star, host), w.table("mart_host_races"))
-    _replace(marts.mart_gender_popularity(star), w.table("mart_gender_popularity"))
-    _replace(marts.mart_top_countries(star), w.table("mart_top_countries"))
-    _replace(marts.mart_events_calendar(fact, events, dates), w.table("mart_events_calendar"))
-
+    write("mart_distance_races", marts.mart_distance_races(star))
+    write("mart_timed_races", marts.mart_timed_races(star))
+    write("mart_host_races", marts.mart_host_races(star, host))
+    write("mart_gender_popularity", marts.mart_gender_popularity(star))
+    write("mart_top_countries", marts.mart_top_countries(star))
+    write("mart_events_calendar", marts.mart_events_calendar(fact, events, dates))
+
+    release = releases.publish(slot, last_batch, first_release)
     for layer, name in DESCRIPTIONS:
-        _register(spark, w, layer, name)
+        _register(spark, w, layer, name, release)
     return table_sizes(spark, w)
 
 
 def table_sizes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """(table_name, rows) for every refresh table, read back from storage."""
+    """(table_name, rows) for every refresh table, read back from storage as readers find it."""
+    releases = warehouse.releases(spark)
+    release = releases.current()
     counts = None
-    for _, name in TABLES:
-        path = warehouse.table(name)
-        part = (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                if path_exists(spark, path) else spark.range(1).select(F.lit(0).cast("bigint").alias("rows")))
-        part = part.select(F.lit(name).alias("table_name"), "rows")
+    for layer, name in TABLES:
+        table = releases.read(name, release) if layer == "gold" else spark.read.parquet(warehouse.table(name))
+        part = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts

@@ -7,11 +7,19 @@ a lazy DataFrame over the whole tables.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import analytics, cleaning, difficulty, forecast, landing, marts, model, profiling, quality, races, related
+from stridelake.operators import (
+    analytics, builds, cleaning, cube, difficulty, entries, forecast, landing, mart_feed, marts, model, profiling, quality, races,
+    related,
+)
 from stridelake.plans.layers import Layers
 
+DEFAULT_SINCE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
 
 # --- silver -----------------------------------------------------------------
 
@@ -344,6 +352,45 @@ def finish_time_forecast(spark: SparkSession, root: str, year: int = forecast.DE
     return forecast.finish_time_forecast(Layers(spark, root, share_silver=True).silver, year)
 
 
+def overlapping_race_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes with results in two races on the same days, a sign of mixed-up athlete numbers or wrong dates."""
+    layers = Layers(spark, root)
+    return entries.overlapping_race_entries(layers.stored(layers.silver_with_raw("event_dates")))
+
+
+def athlete_birth_years(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and wrong birth years recovered from the age categories that athletes raced in."""
+    return entries.athlete_birth_years(Layers(spark, root, share_silver=True).silver)
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's totals for every combination of its filters."""
+    return cube.dashboard_cube(Layers(spark, root, share_silver=True).silver)
+
+
+# --- what changes between loads and builds ---------------------------------------
+
+def mart_change_feed(spark: SparkSession, root: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """The rows of the two count marts that change through files which arrived from ``since`` on.
+
+    The marts' totals are brought from the state before to the one after by the changes alone.
+    """
+    layers = Layers(spark, root)
+    silver, new = layers.silver_around(since)
+    before = mart_feed.GoldState.of(silver, layers.country_dim)
+    before = dataclasses.replace(before, events=layers.stored(before.events, "events"), athletes=layers.stored(before.athletes, "athletes"))
+    totals = layers.stored(mart_feed.mart_totals(before), "mart-totals")
+    changes = mart_feed.total_changes(before, before.with_results(new), new)
+    return mart_feed.mart_change_feed(layers.stored(mart_feed.apply_changes(totals, changes), "mart-totals"))
+
+
+def silver_build_diff(spark: SparkSession, root: str) -> DataFrame:
+    """How silver differs when the last landed copy of each result is kept instead of the first."""
+    layers = Layers(spark, root, share_silver=True)
+    last = layers.stored(cleaning.silver_results(layers.rows, layers.files, last=True))
+    return builds.build_differences(layers.silver, last, cleaning.RESULT_KEY)
+
+
 # --- landing-folder monitoring ------------------------------------------------
 
 def snake_case_columns(spark: SparkSession, root: str) -> DataFrame:
