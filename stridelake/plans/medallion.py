@@ -31,7 +31,7 @@ from stridelake.operators import cleaning, marts, model, races
 from stridelake.plans.releases import FACT, GoldReleases, Release
 from stridelake.sources import countries as country_source
 from stridelake.streaming.bronze import start_bronze_stream, start_empty_bronze
-from stridelake.streaming.silver import start_fact_stream, start_rejects_stream, start_silver_stream, stored_results
+from stridelake.streaming.silver import read_stored_results, start_fact_stream, start_rejects_stream, start_silver_stream
 
 # Every table the refresh writes, with its layer and what it holds, in dependency order.
 DESCRIPTIONS = {
@@ -175,7 +175,7 @@ def refresh(spark: SparkSession, landing_dir: str, countries_csv: str, warehouse
     dates = write("dim_date", model.dim_date(spark))
     write("athlete_country_history", races.athlete_country_history(silver))
     # Silver does not keep the dates as written; the stored results do.
-    landed = spark.read.parquet(stored_results(w.checkpoint("silver")))
+    landed = read_stored_results(spark, w.table("bronze_results"), w.checkpoint("silver"))
     write("dim_races", races.dim_races(cleaning.finish_silver(landed, extra=("event_dates",))))
 
     fact = spark.read.parquet(w.table("fct_results"))
