@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import cleaning, marts, model, races
 from stridelake.plans.releases import FACT, GoldReleases, Release
+from stridelake.session import path_exists
 from stridelake.sources import countries as country_source
 from stridelake.streaming.bronze import start_bronze_stream, start_empty_bronze
 from stridelake.streaming.silver import read_stored_results, start_fact_stream, start_rejects_stream, start_silver_stream
@@ -92,13 +93,6 @@ class Warehouse:
         return os.path.join(self.root, "_work", name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _register(spark: SparkSession, warehouse: Warehouse, layer: str, name: str, release: Release) -> None:
     """Add the table to the catalog if it is new there, else let readers see its new files."""
     table = f"{warehouse.schema_prefix}{layer}.{name}"

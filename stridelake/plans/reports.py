@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import (
-    analytics, builds, cleaning, cube, difficulty, entries, forecast, landing, mart_feed, marts, model, profiling, quality, races,
-    related,
+    analytics, builds, cleaning, cube, difficulty, drift, entries, forecast, landing, mart_feed, marts, model, profiling, quality,
+    races, related,
 )
 from stridelake.plans.layers import Layers
+from stridelake.session import path_exists, run_folder
 
 DEFAULT_SINCE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -415,3 +416,22 @@ def late_arriving_results(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root)
     return landing.repeated_lines_by_file(layers.files, layers.rows)
+
+
+def update_file_profiles(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Add the files that landed since the last run to the profiles stored in ``folder``; all profiles."""
+    layers = Layers(spark, root)
+    files = layers.files
+    if path_exists(spark, folder):
+        files = drift.new_files(files, spark.read.parquet(folder))
+    rows = layers.rows.join(files.select("file_name"), "file_name", "left_semi")
+    drift.file_profiles(rows, files).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def landing_drift(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Each month's landed speeds against all landed before, to notice a broken export.
+
+    With a lasting ``folder`` for the profiles, a later run profiles only new files.
+    """
+    return drift.landing_drift(update_file_profiles(spark, root, folder or run_folder(spark, "file-profiles")))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.operators import builds, cleaning, mart_feed, marts, model, races
+from stridelake.functions import race
+from stridelake.operators import builds, cleaning, drift, mart_feed, marts, model, races
 from stridelake.operators.entries import overlapping_race_entries
 from stridelake.plans import reports
 from stridelake.plans.layers import Layers
@@ -123,6 +125,44 @@ def test_overlaps_of_long_and_equal_races(spark):
     assert found == brute_overlaps(results) and len(found) == 5
 
 
+# --- landed speeds ----------------------------------------------------------------
+
+@pytest.mark.parametrize("scale", TABLES)
+def test_drift_is_within_its_error_and_later_runs_read_new_files_only(spark, scale):
+    layers = Layers(spark, data_dir(scale))
+    files, rows = layers.files, layers.rows
+    month = F.trunc(F.to_date("arrived_at"), "month").alias("month")
+    landed = defaultdict(list)
+    for r in files.select("file_name", month).join(rows, "file_name", "left").select(
+            "month", "line_no", race.decimal_double("athlete_average_speed").alias("speed")).collect():
+        landed[r.month] += [r.speed] if r.line_no is not None else []
+    median = sorted(landed)[len(landed) // 2]
+    old = files.where(month < F.lit(median))
+    first = layers.stored(drift.file_profiles(rows, old), "profiles")
+    added = drift.new_files(files, first)
+    assert added.count() == files.count() - old.count()
+    both = first.unionByName(drift.file_profiles(rows, added))
+    found = {r.month: r for r in drift.landing_drift(both).collect()}
+    assert found.keys() == landed.keys()
+    assert [r for r in drift.landing_drift(first).collect() if r != found[r.month]] == []
+    before = np.array([])
+    for m in sorted(landed):
+        own = np.sort([v for v in landed[m] if v is not None and np.isfinite(v)])
+        total = np.sort(np.concatenate([before, own]))
+        assert (found[m].results, found[m].speeds) == (len(landed[m]), len(own))
+        for name, q in drift.QUANTILES.items():
+            value, n = found[m][name], len(total)
+            assert (value is None) == (n == 0)
+            if n:
+                low, high = np.searchsorted(total, value, "left") + 1, np.searchsorted(total, value, "right")
+                assert high >= low and low - q * n <= max(1, 0.01 * n) and q * n - high <= max(1, 0.01 * n)
+        assert (found[m].drift is None) == (not len(own) or not len(before))
+        if found[m].drift is not None:
+            shares = [np.searchsorted(side, total, "right") / len(side) for side in (own, before)]
+            assert found[m].drift == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.02)
+        before = total
+
+
 # --- releases -------------------------------------------------------------------
 
 def test_releases_switch_whole_and_can_be_put_back(spark):
