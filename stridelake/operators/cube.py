@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.model import GOLD_SQL_CTE
@@ -10,29 +12,61 @@ from stridelake.operators.model import GOLD_SQL_CTE
 FILTERS = ("host_country_code", "year_of_event", "event_unit_type", "athlete_gender", "athlete_country_code")
 
 
+def numbered_values(silver: DataFrame, filters: tuple[str, ...] = FILTERS) -> dict[str, DataFrame]:
+    """For each filter its values, NULL included, numbered from 1: ``value`` and ``code``."""
+    # A filter has few values, so one task numbers them.
+    return {c: silver.select(F.col(c).alias("value")).distinct().withColumn("code", F.row_number().over(Window.orderBy("value")).cast("bigint"))
+            for c in filters}
+
+
 def dashboard_cube(silver: DataFrame) -> DataFrame:
     """Results, events, athletes and mean age per combination of values of each subset of the filters.
 
     ``filters`` names the subset, so a NULL value and a filter left out stay apart.  Events and athletes are
-    counted once at every level.  Each of the three measures is cubed from rows that are already
-    collapsed to what it needs, and the small cubes are put together.
+    counted once at every level.
+
+    A combination of values is one number, the *cell*, with some bits for each filter; these are 0 when
+    the filter is left out.  The cells of an athlete or event are gathered in one place first and widened to all subsets there, so
+    each counts once in a cell and only counts per cell are shuffled, not an athlete 32 times over.
     """
-    age = F.col("year_of_event").cast("bigint") - F.col("athlete_year_of_birth").cast("bigint")
-    rows = silver.groupBy(*FILTERS).agg(F.count(F.lit(1)).alias("results"), F.sum(age).alias("age_sum"), F.count(age).alias("ages"))
-    totals = rows.cube(*FILTERS).agg(F.grouping_id().alias("left_out"), *(F.sum(c).alias(c) for c in ("results", "age_sum", "ages")))
+    values = numbered_values(silver)
+    sizes = silver.agg(*(F.count_distinct(c).alias(c) for c in FILTERS)).first()
+    shifts, width = {}, 0
+    for c in FILTERS:
+        shifts[c] = width, (sizes[c] + 1).bit_length()
+        width += shifts[c][1]
+    if width > 63:
+        raise ValueError(f"the dashboard's filters have too many values: {sizes.asDict()}")
 
-    def distinct(column: str, name: str) -> DataFrame:
-        seen = silver.select(*FILTERS, column).distinct()
-        return seen.cube(*FILTERS).agg(F.grouping_id().alias("left_out"), F.count_distinct(column).alias(name))
+    coded = silver.select(*FILTERS, "event_id", "athlete_id", "athlete_year_of_birth").withColumn("cell", F.lit(0).cast("bigint"))
+    for c, (shift, _) in shifts.items():
+        codes = F.broadcast(values[c].select(F.col("value").alias("_value"), F.col("code").alias("_code")))
+        coded = (coded.join(codes, F.col(c).eqNullSafe(F.col("_value")))
+                 .withColumn("cell", F.col("cell") + F.shiftleft("_code", shift)).drop("_value", "_code"))
 
-    parts = (totals.unionByName(distinct("event_id", "events"), allowMissingColumns=True)
-             .unionByName(distinct("athlete_id", "athletes"), allowMissingColumns=True))
+    masks = [sum(((1 << bits) - 1) << shift for shift, bits in subset)
+             for n in range(len(FILTERS) + 1) for subset in combinations(shifts.values(), n)]
+
+    def widened(cell: Column) -> Column:
+        return F.array(*(cell.bitwiseAND(F.lit(mask).cast("bigint")) for mask in masks))
+
+    age = F.col("year_of_event").cast("bigint") - F.col("athlete_year_of_birth").cast("bigint")
+    sums = coded.groupBy("cell").agg(F.count(F.lit(1)).alias("results"), F.sum(age).alias("age_sum"), F.count(age).alias("ages"))
+    parts = sums.withColumn("cell", F.explode(widened(F.col("cell"))))
+    for column, name in (("event_id", "events"), ("athlete_id", "athletes")):
+        cells = coded.where(F.col(column).isNotNull()).groupBy(column).agg(F.collect_set("cell").alias("cells"))
+        once = cells.select(F.explode(F.array_distinct(F.flatten(F.transform("cells", widened)))).alias("cell"))
+        parts = parts.unionByName(once.groupBy("cell").agg(F.count(F.lit(1)).alias(name)), allowMissingColumns=True)
     measures = ("results", "events", "athletes", "age_sum", "ages")
-    cube = parts.groupBy("left_out", *FILTERS).agg(*(F.max(c).alias(c) for c in measures))
-    # The first filter has the highest bit, which is set when the filter is left out.
-    used = F.array_compact(F.array(*(F.when(F.col("left_out").bitwiseAND(1 << (len(FILTERS) - 1 - i)) == 0, F.lit(c))
-                                     for i, c in enumerate(FILTERS))))
-    return cube.select(F.array_join(used, ",").alias("filters"), *FILTERS, "results", "events", "athletes",
+    cube = parts.groupBy("cell").agg(*(F.sum(c).alias(c) for c in measures))
+
+    used = []
+    for c, (shift, bits) in shifts.items():
+        code = F.shiftright("cell", shift).bitwiseAND(F.lit((1 << bits) - 1).cast("bigint"))
+        used.append(F.when(code > 0, F.lit(c)))
+        cube = cube.join(F.broadcast(values[c].select(F.col("value").alias(c), F.col("code").alias("_code"))), code == F.col("_code"), "left").drop("_code")
+    return cube.select(F.concat_ws(",", *used).alias("filters"), *FILTERS, "results", F.coalesce("events", F.lit(0)).alias("events"),
+                       F.coalesce("athletes", F.lit(0)).alias("athletes"),
                        F.when(F.col("ages") > 0, F.col("age_sum") / F.col("ages")).alias("avg_age"))
 
 
