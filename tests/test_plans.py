@@ -53,3 +53,8 @@ def test_shared_silver_is_deduplicated_once(spark):
     for name in ("star_join", "reconcile_events_per_year", "layer_row_counts", "top_events_per_year"):
         assert "partial_min(struct(_o0, (arrived_at" not in plan_text(getattr(reports, name)(spark, data_dir("sf0.001"))), name
     assert plan_text(reports.silver_rejection_counts(spark, data_dir("sf0.001"))).count("partial_min(") == 1
+
+
+def test_event_keys_are_hashed_behind_the_deduplication(spark):
+    text = plan_text(reports.silver_results(spark, data_dir("sf0.001")))
+    assert 0 < text.rfind("sha2(") < text.index("Exchange hashpartitioning(event_id")
