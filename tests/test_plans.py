@@ -58,3 +58,8 @@ def test_shared_silver_is_deduplicated_once(spark):
 def test_event_keys_are_hashed_behind_the_deduplication(spark):
     text = plan_text(reports.silver_results(spark, data_dir("sf0.001")))
     assert 0 < text.rfind("sha2(") < text.index("Exchange hashpartitioning(event_id")
+
+
+def test_result_keys_are_derived_behind_the_star_joins(spark):
+    text = plan_text(reports.star_join(spark, data_dir("sf0.001")))
+    assert 0 < text.index("AS result_id") < text.index("Join")
