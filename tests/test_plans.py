@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from stridelake.operators import races
 from stridelake.plans import reports
 from tests.conftest import data_dir
 
@@ -63,3 +64,12 @@ def test_event_keys_are_hashed_behind_the_deduplication(spark):
 def test_result_keys_are_derived_behind_the_star_joins(spark):
     text = plan_text(reports.star_join(spark, data_dir("sf0.001")))
     assert 0 < text.index("AS result_id") < text.index("Join")
+
+
+def test_race_dates_are_read_once_per_race(spark):
+    schema = ("event_id string, host_country_code string, event_unit_type string, event_distance_value double, event_dates string, "
+              "event_name string, year_of_event int")
+    results = spark.createDataFrame([("e", "SWE", "km", 50.0, "01.02.2020", "Race", 2020)], schema)
+    for table in (races.with_race_dates(results.repartition(2)), races.dim_races(results.repartition(2))):
+        # Dates read in the result of an aggregation are not printed; a Project that reads them from results is.
+        assert "regexp_extract" not in plan_text(table)
