@@ -78,6 +78,13 @@ def test_strip_performance_unit(spark):
                    "7:00:00 h ": "7:00:00 h", "8:00:00\th": "8:00:00", None: None}
 
 
+def test_rules_run_without_patterns_and_date_formats(spark):
+    rows = one_column(spark, ["a"])
+    plan = rows.select(race.host_country_code("v"), race.clean_event_name("v"), race.strip_performance_unit("v"),
+                       race.event_dates("v")[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower() and "regexp_replace" not in plan.lower()
+
+
 def test_year_casts_truncate_and_never_fail(spark):
     got = evaluate(spark, ["1978.0", "1978", "1193.0", "1978.9", "abc", " 1980 ", "-0.5", ".5",
                            "99999999999", "NaN", "", None], race.year_int("v"))
