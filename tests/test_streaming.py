@@ -22,6 +22,7 @@ def test_stored_results_and_replayed_batches(spark, small_root):
     start_silver_stream(spark, f"{base}/bronze", f"{base}/silver", f"{base}/ckpt-silver").awaitTermination()
     prefixes = glob.glob(f"{base}/ckpt-silver_results/batch=0/prefix=*")
     assert len(glob.glob(f"{base}/ckpt-silver_results/batch=0/prefix=*/*.parquet")) == len(prefixes) > 10
+    assert not os.path.exists(f"{base}/ckpt-silver_copies")  # a first load stores its results once
 
     def load_facts() -> Counter:
         start_fact_stream(spark, f"{base}/silver", f"{base}/fact", f"{base}/ckpt-fact").awaitTermination()
