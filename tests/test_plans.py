@@ -73,3 +73,19 @@ def test_race_dates_are_read_once_per_race(spark):
     for table in (races.with_race_dates(results.repartition(2)), races.dim_races(results.repartition(2))):
         # Dates read in the result of an aggregation are not printed; a Project that reads them from results is.
         assert "regexp_extract" not in plan_text(table)
+
+
+def test_deduplication_carries_only_the_columns_that_a_report_needs(spark):
+    def carried(name: str) -> str:
+        lines = plan_text(getattr(reports, name)(spark, data_dir("sf0.001"))).splitlines()
+        partial = max(i for i, line in enumerate(lines) if "partial_min(struct(_o0, isnull(arrived_at" in line)
+        sort, project = lines[partial + 1:partial + 3]
+        assert "Sort [event_id" in sort and "Project [" in project
+        return project
+
+    wide = carried("silver_results")
+    assert "event_start_date" in wide and "event_dates" not in wide and "event_distance_length" not in wide
+    for name, unused in (("dim_athlete", ("event_start_date", "athlete_average_speed", "host_country_code", "bib")),
+                         ("performance_outliers", ("event_start_date", "athlete_average_speed", "athlete_gender"))):
+        assert "athlete_country" in carried(name)
+        assert [c for c in unused if c in carried(name)] == [], name
