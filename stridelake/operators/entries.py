@@ -52,7 +52,9 @@ def athlete_birth_years(silver: DataFrame) -> DataFrame:
     ages = F.when(F.substring("athlete_age_category", 1, 1).isin("M", "W"),
                   F.try_element_at(classes, F.expr("substring(athlete_age_category, 2)")))
     rows = (silver.where("athlete_id IS NOT NULL").groupBy("athlete_id", "year_of_event", ages.alias("ages"))
-            .agg(F.count(F.lit(1)).alias("n")).where("ages IS NOT NULL"))
+            .agg(F.count(F.lit(1)).alias("n")).where("ages IS NOT NULL")
+            # All that follows is per athlete, so the many possible birth years are never shuffled.
+            .repartition("athlete_id"))
     born = F.explode(F.sequence(F.col("year_of_event") - F.col("ages")[1], F.col("year_of_event") - F.col("ages")[0]))
     fits = rows.select("athlete_id", born.alias("born"), "n").groupBy("athlete_id", "born").agg(F.sum("n").alias("n"))
     # An athlete has a few hundred possible birth years at most.

@@ -362,7 +362,8 @@ def overlapping_race_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def athlete_birth_years(spark: SparkSession, root: str) -> DataFrame:
     """Missing and wrong birth years recovered from the age categories that athletes raced in."""
-    return entries.athlete_birth_years(Layers(spark, root, share_silver=True).silver)
+    columns = (*model.ATHLETE_COLUMNS, "year_of_event")
+    return entries.athlete_birth_years(Layers(spark, root, share_silver=True, columns=columns).silver)
 
 
 def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,11 @@ pruned scans and pushed filters, partial aggregation before shuffles."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from stridelake.operators import races
+from stridelake.operators import entries, races
 from stridelake.plans import reports
 from tests.conftest import data_dir
 
@@ -89,3 +91,11 @@ def test_deduplication_carries_only_the_columns_that_a_report_needs(spark):
                          ("performance_outliers", ("event_start_date", "athlete_average_speed", "athlete_gender"))):
         assert "athlete_country" in carried(name)
         assert [c for c in unused if c in carried(name)] == [], name
+
+
+def test_possible_birth_years_are_not_shuffled(spark):
+    silver = spark.createDataFrame([("1", 2020, "M40", 1978, "M", "SWE")], "athlete_id string, year_of_event int, athlete_age_category string, "
+                                   "athlete_year_of_birth int, athlete_gender string, athlete_country_code string")
+    text = plan_text(entries.athlete_birth_years(silver.repartition(2)))
+    assert "explode(" in text and "Exchange hashpartitioning(athlete_id#" in text
+    assert not re.search(r"Exchange hashpartitioning\(athlete_id#\d+, born#", text)
