@@ -346,7 +346,7 @@ def race_difficulty(spark: SparkSession, root: str) -> DataFrame:
 
 def related_races(spark: SparkSession, root: str) -> DataFrame:
     """For each race series the ten others that share most of its runners, for cross-promotion."""
-    return related.related_races(Layers(spark, root, share_silver=True).silver)
+    return related.related_races(Layers(spark, root, share_silver=True, columns=("athlete_id", "event_name")).silver)
 
 
 def finish_time_forecast(spark: SparkSession, root: str, year: int = forecast.DEFAULT_YEAR) -> DataFrame:
