@@ -356,8 +356,8 @@ def finish_time_forecast(spark: SparkSession, root: str, year: int = forecast.DE
 
 def overlapping_race_entries(spark: SparkSession, root: str) -> DataFrame:
     """Athletes with results in two races on the same days, a sign of mixed-up athlete numbers or wrong dates."""
-    layers = Layers(spark, root)
-    return entries.overlapping_race_entries(layers.stored(layers.silver_with_raw("event_dates")))
+    columns = (*cleaning.RESULT_KEY, *races.COURSE[1:], "event_dates")
+    return entries.overlapping_race_entries(Layers(spark, root, share_silver=True, columns=columns).silver)
 
 
 def athlete_birth_years(spark: SparkSession, root: str) -> DataFrame:
