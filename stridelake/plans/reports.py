@@ -342,7 +342,8 @@ def returning_runners(spark: SparkSession, root: str) -> DataFrame:
 
 def race_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """How slow each distance race is for the same runners, for comparing results across races."""
-    return difficulty.race_difficulty(Layers(spark, root).silver)
+    columns = (*cleaning.RESULT_KEY, "event_distance_km")
+    return difficulty.race_difficulty(Layers(spark, root, columns=columns).silver)
 
 
 def related_races(spark: SparkSession, root: str) -> DataFrame:
