@@ -5,8 +5,12 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+import threading
 from collections import Counter
 
+import pytest
+
+from stridelake.plans import medallion
 from stridelake.sources import landing, tables
 from stridelake.streaming.bronze import start_bronze_stream
 from stridelake.streaming.silver import start_fact_stream, start_silver_stream
@@ -34,3 +38,15 @@ def test_stored_results_and_replayed_batches(spark, small_root):
     again = spark.createDataFrame(part.collect(), part.schema)
     again.write.mode("overwrite").parquet(f"{base}/silver/batch=0")
     assert load_facts() == facts and max(facts.values()) == 1
+
+
+def test_independent_refresh_steps_run_at_once(spark):
+    meeting = threading.Barrier(2, timeout=30)  # breaks if one step waits for the other to end
+
+    def step(n: int):
+        meeting.wait()
+        return spark.range(n)
+
+    assert [df.count() for df in medallion._side_by_side(spark, lambda: step(3), lambda: step(5))] == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        medallion._side_by_side(spark, lambda: spark.range(1), lambda: 1 / 0)
