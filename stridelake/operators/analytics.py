@@ -180,7 +180,8 @@ def performance_outliers(results: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH,
                             hours.alias("hours"), speed.alias("speed_kmh"))
     medians = (scored.filter(F.col("speed_kmh").isNotNull())
                      .groupBy("event_id")
-                     .agg(F.percentile_approx("speed_kmh", 0.5, QUANTILE_ACCURACY).alias("event_median_kmh")))
+                     .agg(F.percentile_approx("speed_kmh", 0.5, QUANTILE_ACCURACY).alias("event_median_kmh"))
+                     .withColumnRenamed("event_id", "_event"))
     s = F.col("speed_kmh")
     m = F.col("event_median_kmh")
     distance_race = F.col("event_unit_type").isin("km", "mi")
@@ -190,7 +191,8 @@ def performance_outliers(results: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH,
                .when(s < min_kmh, F.lit("too_slow"))
                .when((m > 0) & (s > m * factor), F.lit("fast_for_event"))
                .when((m > 0) & (s * factor < m), F.lit("slow_for_event")))
-    return (scored.join(medians, "event_id", "left")
+    # A plain equality would filter NULL keys on one side only, and Spark would then deduplicate the results once for each side.
+    return (scored.join(medians, F.col("event_id").eqNullSafe(F.col("_event")), "left")
                   .withColumn("reason", reason)
                   .filter(F.col("reason").isNotNull())
                   .select(*KEY_COLUMNS, "event_name", "year_of_event", "event_unit_type", "hours",

@@ -9,6 +9,7 @@ import pytest
 
 from stridelake.operators import entries, races
 from stridelake.plans import reports
+from stridelake.sources import tables
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -99,3 +100,17 @@ def test_possible_birth_years_are_not_shuffled(spark):
     text = plan_text(entries.athlete_birth_years(silver.repartition(2)))
     assert "explode(" in text and "Exchange hashpartitioning(athlete_id#" in text
     assert not re.search(r"Exchange hashpartitioning\(athlete_id#\d+, born#", text)
+
+
+def test_outliers_deduplicate_the_raw_rows_once(spark, tmp_path):
+    values = {c: None for c in (*tables.RAW_VALUE_COLUMNS, tables.EXTRA_COLUMN)}
+    # Results made up for this test.
+    values |= {"year_of_event": "2020", "event_name": "Made-up Run (SWE)", "event_distance_length": "50km", "athlete_country": "SWE"}
+    made_up = [values | {"file_name": "a.csv", "line_no": i, "athlete_id": str(i), "athlete_performance": time}
+               for i, time in enumerate(["5:00:00 h", "5:10:00 h", "0:30:00 h"])]
+    schema = "file_name string, line_no int, " + ", ".join(f"{c} string" for c in values)
+    spark.createDataFrame(made_up, schema).write.parquet(f"{tmp_path}/result_rows.parquet")
+    spark.sql("SELECT 'a.csv' AS file_name, timestamp'2021-01-01' AS arrived_at").write.parquet(f"{tmp_path}/landing_files.parquet")
+    outliers = reports.performance_outliers(spark, str(tmp_path))
+    assert [(r.athlete_id, r.reason) for r in outliers.collect()] == [("2", "too_fast")]
+    assert plan_text(outliers).split("Initial Plan")[0].count("partial_min(") == 1
