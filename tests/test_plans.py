@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from stridelake.operators import entries, races
+from stridelake.operators import entries, model, races
 from stridelake.plans import reports
 from stridelake.sources import tables
 from tests.conftest import data_dir
@@ -102,6 +102,11 @@ def test_possible_birth_years_are_not_shuffled(spark):
     assert not re.search(r"Exchange hashpartitioning\(athlete_id#\d+, born#", text)
 
 
+def test_alike_event_rows_collapse_before_they_are_sorted(spark):
+    text = plan_text(model.dim_events(spark.createDataFrame([], ", ".join(f"{c} string" for c in model.EVENT_COLUMNS))))
+    assert "HashAggregate" in text.split("Exchange")[-1] and "Sort" not in text.split("Exchange")[-1]
+
+
 def test_outliers_deduplicate_the_raw_rows_once(spark, tmp_path):
     values = {c: None for c in (*tables.RAW_VALUE_COLUMNS, tables.EXTRA_COLUMN)}
     # Results made up for this test.
