@@ -19,6 +19,8 @@ from stridelake.operators import model
 TOP, GENDER = "mart_top_countries", "mart_gender_popularity"
 GROUP = ("mart", "event_unit_type", "event_name", "athlete_gender", "athlete_country_code", "country_name")
 TOTALS = ("finishers", "age_sum", "ages")
+# What the results fact is made from.
+RESULT_COLUMNS = ("event_id", "athlete_id", "athlete_performance", "athlete_average_speed")
 
 
 @dataclass(frozen=True)
@@ -62,16 +64,24 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return before.exceptAll(after.select(*before.columns)).select(key).where(F.col(key).isNotNull())
 
 
-def total_changes(before: GoldState, after: GoldState, new: DataFrame) -> DataFrame:
-    """What to add to each group's totals when ``new`` silver rows turn ``before`` into ``after``."""
+def moved_results(before: GoldState, after: GoldState) -> DataFrame:
+    """The keys of the results of ``before`` whose event or athlete has another dimension row in ``after``."""
     # The year an athlete's row is from is no attribute of the athlete.
     athletes = changed_keys(before.athletes.select(*model.ATHLETE_COLUMNS), after.athletes, "athlete_id")
     events = changed_keys(before.events, after.events, "event_id")
-    moved = (before.silver.join(events.withColumn("_event", F.lit(True)), "event_id", "left")
-             .join(athletes.withColumn("_athlete", F.lit(True)), "athlete_id", "left")
-             .where("_event OR _athlete").select(*before.silver.columns))
+    return (before.silver.join(events.withColumn("_event", F.lit(True)), "event_id", "left")
+            .join(athletes.withColumn("_athlete", F.lit(True)), "athlete_id", "left")
+            .where("_event OR _athlete").select(*RESULT_COLUMNS))
+
+
+def total_changes(before: GoldState, after: GoldState, new: DataFrame, moved: DataFrame | None = None) -> DataFrame:
+    """What to add to each group's totals when ``new`` silver rows turn ``before`` into ``after``.
+
+    ``moved`` are the ``moved_results``, which are read twice, so a large job stores them first.
+    """
+    moved = moved_results(before, after) if moved is None else moved
     out = mart_totals(replace(before, silver=moved)).select(*GROUP, *((-F.col(c)).alias(c) for c in TOTALS))
-    return out.unionByName(mart_totals(replace(after, silver=moved.unionByName(new))))
+    return out.unionByName(mart_totals(replace(after, silver=moved.unionByName(new.select(*RESULT_COLUMNS)))))
 
 
 def apply_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:

@@ -382,10 +382,15 @@ def mart_change_feed(spark: SparkSession, root: str, since: dt.datetime = DEFAUL
     """
     layers = Layers(spark, root)
     silver, new = layers.silver_around(since)
-    before = mart_feed.GoldState.of(silver, layers.country_dim)
-    before = dataclasses.replace(before, events=layers.stored(before.events, "events"), athletes=layers.stored(before.athletes, "athletes"))
+
+    def with_stored_dimensions(state: mart_feed.GoldState) -> mart_feed.GoldState:
+        return dataclasses.replace(state, events=layers.stored(state.events, "events"), athletes=layers.stored(state.athletes, "athletes"))
+
+    before = with_stored_dimensions(mart_feed.GoldState.of(silver, layers.country_dim))
+    after = with_stored_dimensions(before.with_results(new))
     totals = layers.stored(mart_feed.mart_totals(before), "mart-totals")
-    changes = mart_feed.total_changes(before, before.with_results(new), new)
+    moved = layers.stored(mart_feed.moved_results(before, after), "moved-results")
+    changes = mart_feed.total_changes(before, after, new, moved)
     return mart_feed.mart_change_feed(layers.stored(mart_feed.apply_changes(totals, changes), "mart-totals"))
 
 

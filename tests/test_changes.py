@@ -198,3 +198,18 @@ def test_releases_switch_whole_and_can_be_put_back(spark):
         releases.restore_previous()
     releases.empty_other_slots()
     assert seen() == (4, 4, 3) and releases.read("dim_events", first).count() == 0
+
+
+def test_results_move_with_their_athlete_and_event(spark):
+    columns = ", ".join(f"{c} {'int' if c.startswith('year') or c.endswith('birth') else 'string'}"
+                        for c in dict.fromkeys((*mart_feed.RESULT_COLUMNS, *model.EVENT_COLUMNS, *model.ATHLETE_COLUMNS)))
+
+    def results(*rows):  # made up for this test
+        return spark.createDataFrame([{"event_id": e, "event_name": name, "athlete_id": a, "athlete_country_code": country,
+                                       "year_of_event": year, "athlete_performance": "1"} for e, name, a, country, year in rows], columns)
+
+    silver = results(("e1", "b", "1", "SWE", 2000), ("e1", "b", "2", "SWE", 2000), ("e2", "b", "3", "SWE", 2000), ("e3", "b", None, None, 2000))
+    new = results(("e4", "b", "1", "NOR", 2001), ("e2", "a", "4", "SWE", 2000))
+    before = mart_feed.GoldState.of(silver, spark.createDataFrame([], "country_code string, country_name string, continent string"))
+    moved = mart_feed.moved_results(before, before.with_results(new))
+    assert {(r.event_id, r.athlete_id) for r in moved.collect()} == {("e1", "1"), ("e2", "3")}
